@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.functions.money import to_cents
-from txnflow.operators.ordering import with_running_max
+from txnflow.operators.ordering import with_quantile_bucket, with_running_max
 from txnflow.schema import ARRIVAL_ORDER, WINDOW_MONEY
 
 MICROS = 1_000_000
@@ -50,25 +50,29 @@ def window_totals(
     )
 
 
-def with_arrival_max(df: DataFrame, time_col: str = "event_time", ranges: int | None = None) -> DataFrame:
+def with_arrival_max(
+    df: DataFrame, splits: list[float], time_col: str = "event_time"
+) -> DataFrame:
     """Add ``max_before`` (largest ``time_col`` among earlier arrivals; null for the first
     arrival) and ``max_all`` (largest of all rows). Arrival order is broker time, then
-    partition, then offset."""
-    return with_running_max(df, time_col, order=ARRIVAL_ORDER, ranges=ranges)
+    partition, then offset; ``splits`` are broker-time bucket borders from
+    ``ordering.quantile_splits``."""
+    b = with_quantile_bucket(df, "msg_ts", splits, "_arrival_bucket")
+    return with_running_max(b, time_col, ARRIVAL_ORDER, "_arrival_bucket").drop("_arrival_bucket")
 
 
 def with_watermark_flags(
     kept: DataFrame,
+    splits: list[float],
     seconds: int = 300,
     delay_seconds: int = 15,
-    ranges: int | None = None,
 ) -> DataFrame:
     """Per-record watermark over kept messages.
 
     Adds ``window_start``, ``watermark`` (max_before - delay, null for the first arrival),
     ``late`` (window end <= watermark) and ``finished`` (window end <= max_all - delay).
     """
-    x = with_arrival_max(kept, ranges=ranges)
+    x = with_arrival_max(kept, splits)
     start = window_start(F.col("event_time"), seconds)
     end_us = F.unix_micros(F.col("window_start")) + F.lit(seconds * MICROS)
     delay = F.lit(delay_seconds * MICROS)

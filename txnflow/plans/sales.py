@@ -105,16 +105,25 @@ def top_customers_by_revenue(spark: SparkSession, data_dir: str, k: int = 100) -
 
 
 def approx_distinct_customers_by_window(
-    spark: SparkSession, data_dir: str, seconds: int = 300, rsd: float = 0.015
+    spark: SparkSession, data_dir: str, seconds: int = 300, lg_config_k: int = 14
 ) -> DataFrame:
-    """Exact orders and HyperLogLog++ distinct customers per 5-minute window.
+    """Exact orders and an HLL sketch estimate of distinct customers per 5-minute window.
 
-    With ``rsd`` 0.015 the sketch has 8192 registers (standard error about 1.2%).
+    The DataSketches HLL aggregate keeps exact hash coupons while a group is small and switches
+    to 2^lg_config_k registers when it grows (relative standard error about 0.8% at 14), so
+    small windows are counted exactly and large ones within a few percent. Sketches merge, so
+    partial aggregation happens before the shuffle.
     """
     k = kept(spark, data_dir)
-    return k.groupBy(window_start(F.col("event_time"), seconds).alias("event_hour")).agg(
-        F.count("*").alias("orders"),
-        F.approx_count_distinct("customerId", rsd).cast("double").alias("customers_approx"),
+    sketch = F.hll_sketch_agg("customerId", lg_config_k)
+    return (
+        k.groupBy(window_start(F.col("event_time"), seconds).alias("event_hour"))
+        .agg(F.count("*").alias("orders"), sketch.alias("_sketch"))
+        .select(
+            "event_hour",
+            "orders",
+            F.hll_sketch_estimate("_sketch").cast("double").alias("customers_approx"),
+        )
     )
 
 

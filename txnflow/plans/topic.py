@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnflow.operators.decode import distinct_messages
-from txnflow.operators.ordering import with_running_max
+from txnflow.operators.ordering import block_buckets, with_running_max
 from txnflow.operators.windows import MICROS, window_start
 from txnflow.plans._inputs import kept, messages, table
 from txnflow.sources.topic import RAW_COLUMNS, latest_commits, read_from_committed
@@ -114,14 +114,17 @@ def topic_throughput_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def out_of_order_rows_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_order_rows_by_partition(
+    spark: SparkSession, data_dir: str, block: int = 1 << 20
+) -> DataFrame:
     """Event-time disorder per partition in offset order.
 
     A message is out of order when its event time is below the largest event time of earlier
     kept messages of its partition; max_lag_seconds is the largest such shortfall.
     """
     k = kept(spark, data_dir).select("partition", "offset", "event_time")
-    x = with_running_max(k, "event_time", order=["offset"], group=["partition"])
+    k = k.withColumn("_blk", block_buckets("offset", block))
+    x = with_running_max(k, "event_time", order=["offset"], bucket_col="_blk", group=["partition"])
     lag_s = (F.unix_micros("max_before") - F.unix_micros("event_time")) / F.lit(float(MICROS))
     ooo = F.col("event_time") < F.col("max_before")
     return x.groupBy("partition").agg(
