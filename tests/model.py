@@ -172,3 +172,16 @@ def close(a, b, rel=1e-9):
             return True
         return abs(a - b) <= rel * max(1.0, abs(a), abs(b))
     return a == b
+
+
+def norm(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(UTC).replace(tzinfo=None)
+    return v
+
+
+def norm_eq(a, b):
+    """Equality where a null equals only a null."""
+    if a is None or b is None:
+        return a is None and b is None
+    return norm(a) == norm(b)
