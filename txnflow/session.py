@@ -23,3 +23,24 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         return value
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     return jdir.get() if jdir.isDefined() else None
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's checkpoints and stores, under the shared checkpoint folder.
+
+    On a cluster the folder the cluster names in ``spark.checkpoint.dir`` is required. Only a
+    local session without that setting gets a folder of its own (as in tests), which is then
+    also set as the session's checkpoint folder.
+    """
+    import tempfile
+    import uuid
+
+    root = checkpoint_dir(spark)
+    if root is None:
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
+        root = tempfile.mkdtemp(prefix="txnflow-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = checkpoint_dir(spark) or root
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

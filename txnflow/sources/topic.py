@@ -44,6 +44,17 @@ def read_topic_stream(
     return reader.parquet(folder)
 
 
+def distinct_message_stream(stream: DataFrame, within: str = "1 hour") -> DataFrame:
+    """Drop copies of a message (same topic, partition, offset) from a topic export stream.
+
+    Copies carry the same broker time, so state is kept only for ``within`` of broker time
+    (``dropDuplicatesWithinWatermark``). A live Kafka topic has no copies and needs no call.
+    """
+    return stream.withWatermark("msg_ts", within).dropDuplicatesWithinWatermark(
+        ["topic", "partition", "offset"]
+    )
+
+
 def kafka_stream(
     spark: SparkSession,
     servers: str,
@@ -114,6 +125,7 @@ def partition_ends(messages: DataFrame) -> DataFrame:
 __all__ = [
     "RAW_COLUMNS",
 
+    "distinct_message_stream",
     "kafka_stream",
     "latest_commits",
     "partition_ends",
