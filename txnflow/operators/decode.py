@@ -2,8 +2,10 @@
 
 A topic export can hold the same message more than once (same topic, partition and offset);
 such rows are copies and count once. Producer retries sit at other offsets and are separate
-messages. Decoding runs before de-duplication so the shuffle that removes copies carries only
-the decoded columns a job needs (Catalyst prunes the rest), not the raw JSON text.
+messages. Jobs that output one row per message remove copies first and decode after the
+shuffle, so decoding runs at full parallelism whatever the file layout. Jobs that only
+aggregate skip that shuffle of raw text: they decode in the scan and fold copies away in a
+first aggregation keyed by message id (see ``operators.windows.window_totals``).
 """
 
 from __future__ import annotations
@@ -52,18 +54,27 @@ def decode_messages(raw: DataFrame, keep: tuple[str, ...] = ("key", "msg_ts")) -
     be numbers, quantity an integer that fits 32 bits, the other nine fields strings. Keys match
     exactly (case-sensitive); absent keys and JSON nulls give null; extra keys are ignored.
     """
-    return distinct_messages(_decoded(raw, list(keep), with_keys=False))
+    return _decoded(distinct_messages(raw), list(keep), with_keys=False)
 
 
-def well_formed(raw: DataFrame, keep: tuple[str, ...] = ("key", "msg_ts")) -> DataFrame:
-    """Distinct, well-formed messages with their decoded fields."""
-    return decode_messages(raw, keep).filter(~F.col("malformed")).drop("malformed")
+def well_formed(
+    raw: DataFrame, keep: tuple[str, ...] = ("key", "msg_ts"), distinct: bool = True
+) -> DataFrame:
+    """Well-formed messages with their decoded fields.
+
+    With ``distinct=False`` copies of a message are kept (and the raw text is not shuffled);
+    the caller must fold them away, for example by aggregating per message id first.
+    """
+    d = decode_messages(raw, keep) if distinct else _decoded(raw, list(keep), with_keys=False)
+    return d.filter(~F.col("malformed")).drop("malformed")
 
 
-def kept_messages(raw: DataFrame, keep: tuple[str, ...] = ("key", "msg_ts")) -> DataFrame:
+def kept_messages(
+    raw: DataFrame, keep: tuple[str, ...] = ("key", "msg_ts"), distinct: bool = True
+) -> DataFrame:
     """Well-formed messages whose transactionDate parses; adds ``event_time`` (UTC)."""
     return (
-        well_formed(raw, keep)
+        well_formed(raw, keep, distinct)
         .withColumn("event_time", parse_event_time(F.col("transactionDate")))
         .filter(F.col("event_time").isNotNull())
     )
@@ -75,7 +86,7 @@ def strict_decode(raw: DataFrame, keep: tuple[str, ...] = ("key", "msg_ts")) ->
     The reason is the first that applies: null_value, not_object, missing_key (one of the 12
     keys absent as an exact key; an explicit JSON null is fine), wrong_type.
     """
-    d = _decoded(raw, list(keep), with_keys=True)
+    d = _decoded(distinct_messages(raw), list(keep), with_keys=True)
     required = F.array(*[F.lit(f) for f in FIELDS])
     missing = F.size(F.array_except(required, F.coalesce(F.col("_keys"), F.array()))) > 0
     not_object = F.col("_keys").isNull() | ~F.col("_value").rlike(_ENDS_WITH_OBJECT)
@@ -85,8 +96,7 @@ def strict_decode(raw: DataFrame, keep: tuple[str, ...] = ("key", "msg_ts")) ->
         .when(missing, F.lit("missing_key"))
         .when(F.col("malformed"), F.lit("wrong_type"))
     )
-    out = d.withColumn("reason", reason).withColumnRenamed("_value", "value").drop("_keys")
-    return distinct_messages(out)
+    return d.withColumn("reason", reason).withColumnRenamed("_value", "value").drop("_keys")
 
 
 def accepted(strict: DataFrame) -> DataFrame:

@@ -33,20 +33,39 @@ def order_totals(amount_as: str = "double") -> list[Column]:
     return [F.count("transactionId").alias("num_orders"), total.alias("total_amount")]
 
 
+def _cast_total(total: Column, amount_as: str) -> Column:
+    return total.cast("double") if amount_as == "double" else total.cast(WINDOW_MONEY)
+
+
 def window_totals(
     df: DataFrame,
     keys: list[str],
     seconds: int = 300,
     time_col: str = "event_time",
     amount_as: str = "double",
+    per_message: bool = False,
 ) -> DataFrame:
     """Orders and revenue per window (``event_hour`` = window start) and grouping keys.
 
     A null key is its own group. Partial aggregation runs before the shuffle, so a hot
     category or customer costs one row per task, not one row per message.
+
+    ``per_message=True`` is for input that may still hold copies of a message (same topic,
+    partition, offset): a first aggregation keyed by the message id folds the copies (they are
+    equal, so ``max`` is the value) and the second gives the totals. Both aggregations keep
+    fixed-width buffers, so they run as hash aggregations, and the only wide shuffle carries a
+    few narrow columns per message instead of the raw JSON text.
     """
-    return df.groupBy(window_start(F.col(time_col), seconds).alias("event_hour"), *keys).agg(
-        *order_totals(amount_as)
+    hour = window_start(F.col(time_col), seconds).alias("event_hour")
+    if not per_message:
+        return df.groupBy(hour, *keys).agg(*order_totals(amount_as))
+    per_msg = df.groupBy(hour, *keys, "topic", "partition", "offset").agg(
+        F.max(F.col("transactionId").isNotNull().cast("int")).alias("_has_id"),
+        F.max(to_cents(F.col("totalAmount"))).alias("_cents"),
+    )
+    return per_msg.groupBy("event_hour", *keys).agg(
+        F.sum("_has_id").cast("long").alias("num_orders"),
+        _cast_total(F.sum("_cents"), amount_as).alias("total_amount"),
     )
 
 

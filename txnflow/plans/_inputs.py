@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnflow.operators.decode import decode_messages, kept_messages, strict_decode, well_formed
 from txnflow.session import use_utc
 from txnflow.sources.tables import read_table
-from txnflow.sources.topic import read_topic
+from txnflow.sources.topic import read_topic, spread
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,8 +23,12 @@ def formed(spark: SparkSession, data_dir: str) -> DataFrame:
     return well_formed(messages(spark, data_dir))
 
 
-def kept(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kept_messages(messages(spark, data_dir))
+def kept(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
+    """Kept messages; without ``distinct`` copies stay and the input is spread before decoding
+    (aggregations fold copies per message id instead of shuffling the raw text)."""
+    if distinct:
+        return kept_messages(messages(spark, data_dir))
+    return kept_messages(spread(messages(spark, data_dir)), distinct=False)
 
 
 def strict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,39 +12,39 @@ from txnflow.plans._inputs import kept, table
 
 def sales_by_category_window(spark: SparkSession, data_dir: str, seconds: int = 300) -> DataFrame:
     """Orders and revenue per 5-minute window and category, open windows included."""
-    return window_totals(kept(spark, data_dir), ["productCategory"], seconds)
+    return window_totals(kept(spark, data_dir, False), ["productCategory"], seconds, per_message=True)
 
 
 def sales_by_window(spark: SparkSession, data_dir: str, seconds: int = 300) -> DataFrame:
     """Orders and revenue per 5-minute window, open windows included."""
-    return window_totals(kept(spark, data_dir), [], seconds)
+    return window_totals(kept(spark, data_dir, False), [], seconds, per_message=True)
 
 
 def sales_by_product_window(spark: SparkSession, data_dir: str, seconds: int = 300) -> DataFrame:
     """Orders and revenue per 5-minute window and product id."""
-    return window_totals(kept(spark, data_dir), ["productId"], seconds)
+    return window_totals(kept(spark, data_dir, False), ["productId"], seconds, per_message=True)
 
 
 def sales_by_currency_window(spark: SparkSession, data_dir: str, seconds: int = 300) -> DataFrame:
     """Orders and revenue per 5-minute window and currency; currencies are never converted."""
-    return window_totals(kept(spark, data_dir), ["currency"], seconds)
+    return window_totals(kept(spark, data_dir, False), ["currency"], seconds, per_message=True)
 
 
 def sales_by_payment_method_window(
     spark: SparkSession, data_dir: str, seconds: int = 300
 ) -> DataFrame:
     """Orders and revenue per 5-minute window and payment method."""
-    return window_totals(kept(spark, data_dir), ["paymentMethod"], seconds)
+    return window_totals(kept(spark, data_dir, False), ["paymentMethod"], seconds, per_message=True)
 
 
 def sales_by_brand_window(spark: SparkSession, data_dir: str, seconds: int = 300) -> DataFrame:
     """Orders and revenue per 5-minute window and brand."""
-    return window_totals(kept(spark, data_dir), ["productBrand"], seconds)
+    return window_totals(kept(spark, data_dir, False), ["productBrand"], seconds, per_message=True)
 
 
 def hourly_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per one-hour window and category."""
-    return window_totals(kept(spark, data_dir), ["productCategory"], 3600)
+    return window_totals(kept(spark, data_dir, False), ["productCategory"], 3600, per_message=True)
 
 
 def daily_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

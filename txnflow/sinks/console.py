@@ -2,7 +2,8 @@
 
 Rows are printed by the tasks that hold them (``foreachPartition``), one line per row, so
 printing a large batch does not gather it on the Spark driver. In local mode that is the
-console of the process; on a cluster it is each executor's log.
+console of the process (PySpark routes a task's output to the executor's error stream); on a
+cluster it is each executor's log.
 """
 
 from __future__ import annotations
