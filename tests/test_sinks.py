@@ -29,7 +29,8 @@ def _derby():
 
 
 def _messages(spark, n=300, seed=5):
-    t = generate_transactions(spark, n, seed=seed)
+    # One partition, so the generated offsets run 0..n-1.
+    t = generate_transactions(spark, n, seed=seed, partitions=1)
     m = as_messages(t).withColumn("topic", F.lit("sales_txn"))
     m = m.withColumn("partition", F.lit(0)).withColumn("offset", F.monotonically_increasing_id())
     return m.withColumn("msg_ts", F.current_timestamp())
@@ -123,3 +124,59 @@ def test_window_totals_fold_copies(spark):
     a = window_totals(kept_messages(doubled, distinct=False), ["productCategory"], per_message=True)
     b = window_totals(kept_messages(m), ["productCategory"])
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_latest_start_skips_messages_before_first_start(spark):
+    from txnflow.sources.topic import read_topic_stream, recorded_ends, start_from_latest
+
+    folder = tempfile.mkdtemp(prefix="topic-")
+    first = _messages(spark, 30)
+    first.write.mode("append").parquet(f"{folder}/topic")
+    ends = recorded_ends(spark, f"{folder}/topic", f"{folder}/ends")
+    # Messages that arrive after the first start, at later offsets.
+    later = _messages(spark, 10, seed=8).withColumn("offset", F.col("offset") + 1000)
+    later.write.mode("append").parquet(f"{folder}/topic")
+    ends_again = recorded_ends(spark, f"{folder}/topic", f"{folder}/ends")
+    assert sorted(map(tuple, ends.collect())) == sorted(map(tuple, ends_again.collect()))
+    stream = start_from_latest(read_topic_stream(spark, f"{folder}/topic"), ends)
+    q = stream.writeStream.format("memory").queryName("latest_only").trigger(availableNow=True).option(
+        "checkpointLocation", f"{folder}/cp").start()
+    q.awaitTermination()
+    got = spark.table("latest_only")
+    assert got.count() == 10 and got.filter(F.col("offset") < 1000).count() == 0
+
+
+def test_bulk_payload_pairs_action_and_document(spark):
+    import json
+
+    from txnflow.sinks.index import bulk_lines
+
+    docs = generate_transactions(spark, 20, seed=4).withColumn("doc_id", F.col("transactionId"))
+    lines = [r.line for r in bulk_lines(docs.coalesce(1)).collect()]
+    assert len(lines) == 40
+    for action, doc in zip(lines[::2], lines[1::2]):
+        a, d = json.loads(action), json.loads(doc)
+        assert a["index"]["_index"] == "transactions" and a["index"]["_id"] == d["transactionId"]
+        assert list(d) == FIELDS
+
+
+def test_commit_log_resumes_a_group(spark):
+    from txnflow.sinks.offsets import CommitLog, start_from_committed
+    from txnflow.sources.topic import latest_commits, read_topic_stream
+
+    folder = tempfile.mkdtemp(prefix="topic-")
+    first = _messages(spark, 25)
+    log = CommitLog(f"{folder}/offsets", "replay-raw")
+    log.record(first, 0)
+    log.record(first, 0)  # a re-run batch rewrites its own commit
+    commits = log.read(spark)
+    assert [tuple(r)[:4] for r in commits.collect()] == [("replay-raw", "sales_txn", 0, 25)]
+    assert latest_commits(commits, "replay-raw").collect()[0]["committed_offset"] == 25
+    first.write.mode("append").parquet(f"{folder}/topic")
+    later = _messages(spark, 5, seed=2).withColumn("offset", F.col("offset") + 25)
+    later.write.mode("append").parquet(f"{folder}/topic")
+    stream = start_from_committed(read_topic_stream(spark, f"{folder}/topic"), commits, "replay-raw")
+    q = stream.writeStream.format("memory").queryName("resumed").trigger(availableNow=True).option(
+        "checkpointLocation", f"{folder}/cp").start()
+    q.awaitTermination()
+    assert sorted(r.offset for r in spark.table("resumed").collect()) == list(range(25, 30))

@@ -67,6 +67,31 @@ def distinct_message_stream(stream: DataFrame, within: str = "1 hour") -> DataFr
     )
 
 
+def start_from_latest(stream: DataFrame, ends: DataFrame) -> DataFrame:
+    """Keep only messages at or after the partition ends recorded when the job first started.
+
+    ``ends`` holds (topic, partition, end_offset), one row per topic partition, so it is
+    broadcast into the stream-static join. Partitions that appear later start at offset 0.
+    """
+    joined = stream.join(F.broadcast(ends), ["topic", "partition"], "left")
+    return joined.filter(
+        F.col("end_offset").isNull() | (F.col("offset") >= F.col("end_offset"))
+    ).drop("end_offset")
+
+
+def recorded_ends(spark: SparkSession, topic_folder: str, record_path: str) -> DataFrame:
+    """Partition ends of the topic at first start, recorded once under ``record_path``.
+
+    A restarted job reads the recorded ends, so "latest" keeps meaning "after the first start".
+    """
+    from txnflow.sinks.batch_table import path_exists
+
+    if not path_exists(spark, record_path):
+        current = spark.read.schema(TOPIC_MESSAGE).parquet(topic_folder)
+        partition_ends(current).write.mode("errorifexists").parquet(record_path)
+    return spark.read.parquet(record_path)
+
+
 def kafka_stream(
     spark: SparkSession,
     servers: str,
@@ -138,6 +163,8 @@ __all__ = [
     "RAW_COLUMNS",
 
     "distinct_message_stream",
+    "recorded_ends",
+    "start_from_latest",
     "kafka_stream",
     "latest_commits",
     "partition_ends",

@@ -11,6 +11,7 @@ from txnflow.operators.decode import decode_messages
 from txnflow.operators.stores import first_per_id, last_per_id, ledger_candidates, money_overflow
 from txnflow.schema import FIELDS, LEDGER_COLUMNS
 from txnflow.sinks.batch_table import BatchTable
+from txnflow.sinks.offsets import CommitLog
 from txnflow.sinks.stores import QUARANTINE, IndexStore, LedgerStore
 
 
@@ -27,6 +28,7 @@ class IngestJob:
     index: IndexStore
     quarantine: BatchTable
     batches: list[int] = field(default_factory=list)
+    commits: CommitLog | None = None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -56,6 +58,8 @@ class IngestJob:
             self.quarantine.write(bad, batch_id)
         finally:
             decoded.unpersist()
+        if self.commits is not None:
+            self.commits.record(batch, batch_id)
         self.batches.append(batch_id)
 
 

@@ -15,6 +15,7 @@ from txnflow.operators.stores import arrival_key
 from txnflow.schema import FIELDS, SNAKE_COLUMNS
 from txnflow.sinks.batch_table import BatchTable
 from txnflow.sinks.console import print_rows
+from txnflow.sinks.offsets import CommitLog
 from txnflow.sinks.stores import QUARANTINE, REPLAY, RowStore
 
 
@@ -44,6 +45,7 @@ class ReplayJob:
     console: bool = True
     retries: int = 5
     retry_wait_seconds: float = 1.0
+    commits: CommitLog | None = None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -70,6 +72,8 @@ class ReplayJob:
             self._insert(spark, rows, batch_id)
         finally:
             s.unpersist()
+        if self.commits is not None:
+            self.commits.record(batch, batch_id)
 
     def _insert(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
         for attempt in range(self.retries + 1):
