@@ -31,6 +31,10 @@ class IngestJob:
     commits: CommitLog | None = None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        # An empty batch (such as the one that only advances a stateful source) changes
+        # nothing: later batches read state from the last batch that wrote it.
+        if batch.isEmpty():
+            return
         spark = batch.sparkSession
         decoded = decode_messages(batch).persist()
         try:
