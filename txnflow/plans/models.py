@@ -135,7 +135,8 @@ def customer_spend_segments(
     until they move less than ``tol`` or ``max_iter`` passes run. Segments are numbered by mean
     revenue, 0 the highest.
     """
-    f = customer_features(spark, data_dir)
+    # One row per customer; the scaler and every k-means pass read it, so it is cached.
+    f = customer_features(spark, data_dir).cache()
     f = f.withColumn("_lr", F.log1p("revenue")).withColumn("_lo", F.log1p("orders"))
     vec = VectorAssembler(inputCols=["_lr", "_lo", "recency_days"], outputCol="_raw").transform(f)
     scaled = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(vec).transform(vec)
