@@ -45,7 +45,7 @@ decoded AS (
     CASE WHEN ok THEN json_extract_string(value, '$.transactionDate') END AS transactionDate,
     CASE WHEN ok THEN json_extract_string(value, '$.paymentMethod') END AS paymentMethod,
     CASE WHEN ok THEN json_extract(value, '$.totalAmount')::DOUBLE END AS totalAmount,
-    NOT ok AS malformed
+    NOT ok AS malformed, is_obj
   FROM typed
 ),
 kept AS (
@@ -176,3 +176,90 @@ FROM decoded
 WHERE NOT malformed AND productPrice IS NOT NULL AND productQuantity IS NOT NULL AND totalAmount IS NOT NULL
   AND abs(totalAmount - productPrice * productQuantity) > 0.005
 """
+
+# Per-record watermark over kept messages in arrival order (window end <= earlier max - 15 s).
+_FLAGGED = """
+flagged AS (
+  SELECT *, time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start,
+    max(event_time) OVER (ORDER BY msg_ts, partition, "offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before,
+    max(event_time) OVER () AS max_all
+  FROM kept WHERE event_time IS NOT NULL
+),
+marked AS (
+  SELECT *, coalesce(window_start + INTERVAL 5 MINUTE <= max_before - INTERVAL 15 SECOND, false) AS late,
+    window_start + INTERVAL 5 MINUTE <= max_all - INTERVAL 15 SECOND AS finished
+  FROM flagged
+)
+"""
+
+AGGREGATE_SALES_WINDOWS_SQL = f"""
+WITH {_DECODED}, {_FLAGGED}
+SELECT window_start AS event_hour, productCategory, count(transactionId) AS num_orders,
+  sum(cents)::DOUBLE AS total_amount
+FROM marked WHERE NOT late AND finished GROUP BY ALL
+"""
+
+SALES_BY_WINDOW_STREAM_SQL = f"""
+WITH {_DECODED}, {_FLAGGED}
+SELECT window_start AS event_hour, count(transactionId) AS num_orders, sum(cents)::DOUBLE AS total_amount
+FROM marked WHERE NOT late AND finished GROUP BY ALL
+"""
+
+OPEN_WINDOWS_AT_END_SQL = f"""
+WITH {_DECODED}, {_FLAGGED}
+SELECT window_start AS event_hour, productCategory, count(transactionId) AS num_orders,
+  sum(cents)::DOUBLE AS total_amount
+FROM marked WHERE NOT late AND NOT finished GROUP BY ALL
+"""
+
+LATE_DROPPED_ROWS_SQL = f"""
+WITH {_DECODED}, {_FLAGGED}
+SELECT partition, "offset", transactionId, event_time, window_start, max_before - INTERVAL 15 SECOND AS watermark
+FROM marked WHERE late
+"""
+
+LATE_ROWS_BY_WINDOW_SQL = f"""
+WITH {_DECODED}, {_FLAGGED}
+SELECT window_start AS event_hour, productCategory, count(transactionId) AS late_orders,
+  sum(cents)::DOUBLE AS late_amount
+FROM marked WHERE late GROUP BY ALL
+"""
+
+PARSE_TRANSACTION_TIME_SQL = f"""
+WITH {_DECODED}
+SELECT partition, "offset", transactionDate, event_time AS transaction_time
+FROM kept WHERE transactionDate IS NOT NULL
+"""
+
+# Reason of the strict decode, the first that applies.
+_STRICT = """
+strict AS (
+  SELECT d.*, CASE
+      WHEN value IS NULL THEN 'null_value'
+      WHEN NOT is_obj THEN 'not_object'
+      WHEN NOT list_has_all(json_keys(CASE WHEN is_obj THEN value END), ['transactionId', 'productId', 'productName', 'productCategory',
+          'productPrice', 'productQuantity', 'productBrand', 'currency', 'customerId', 'transactionDate',
+          'paymentMethod', 'totalAmount']) THEN 'missing_key'
+      WHEN malformed THEN 'wrong_type'
+    END AS reason
+  FROM decoded d
+)
+"""
+
+QUARANTINE_REJECTED_MESSAGES_SQL = f"""
+WITH {_DECODED}, {_STRICT}
+SELECT partition, "offset", key, value, reason FROM strict WHERE reason IS NOT NULL
+"""
+
+REJECT_REASON_COUNTS_SQL = f"""
+WITH {_DECODED}, {_STRICT}
+SELECT reason, count(*) AS messages FROM strict WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
+DECODE_TRANSACTIONS_STRICT_SQL = f"""
+WITH {_DECODED}, {_STRICT}
+SELECT partition, "offset", transactionId, productId, productName, productCategory, productPrice,
+  productQuantity, productBrand, currency, customerId, transactionDate, paymentMethod, totalAmount
+FROM strict WHERE reason IS NULL
+"""
