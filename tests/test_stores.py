@@ -150,3 +150,36 @@ def test_replay_and_backfill(spark, data_dir, topic_model):
         versions = {tuple(model.norm(x) for x in v) for v in msgs[tid] + hrows[tid]}
         exp.append((tid, len(hrows[tid]), len(msgs[tid]), len(versions) == 1))
     assert_keyed(as_rows(stores.history_topic_overlap(spark, data_dir)), exp, 1, "overlap")
+
+
+def test_append_backfill_to_category_sink(spark, data_dir):
+    from txnflow.plans import sales
+
+    rows = {tuple(r.items()) for r in model.read(data_dir, "txn_history")}
+    rows = [dict(r) for r in rows if dict(r)["transaction_date"] is not None]
+    kept = [{"event_time": r["transaction_date"],
+             "fields": {"productCategory": r["product_category"], "transactionId": r["transaction_id"],
+                        "totalAmount": r["total_amount"]}} for r in rows]
+    target = [tuple(r.values()) for r in model.read(data_dir, "window_sink_rows")]
+    have = {tuple(model.norm(x) for x in r[:2]) for r in target}
+    new = [(*k, n, None if s is None else model.cents(s))
+           for k, (n, s) in model.totals(kept, lambda m: (m["fields"]["productCategory"],)).items()
+           if tuple(model.norm(x) for x in k) not in have]
+    assert_bag(as_rows(sales.append_backfill_to_category_sink(spark, data_dir)), target + new, "append backfill")
+
+
+def test_backfill_left_out(spark, data_dir):
+    ledger = {r["transactionId"] for r in model.read(data_dir, "ledger_rows")}
+    per = defaultdict(set)
+    for r in model.read(data_dir, "txn_history"):
+        if r["transaction_id"] is not None and r["transaction_id"] not in ledger:
+            per[r["transaction_id"]].add(tuple(r[c] for c in SNAKE))
+    exp = []
+    for tid, rows in per.items():
+        if len(rows) > 1:
+            exp.append((tid, "conflict"))
+        else:
+            r = next(iter(rows))
+            if (r[4] is not None and model.cents(r[4]) is None) or (r[11] is not None and model.cents(r[11]) is None):
+                exp.append((tid, "overflow"))
+    assert_keyed(as_rows(stores.backfill_left_out(spark, data_dir)), exp, 1, "left out")

@@ -188,3 +188,35 @@ def test_spark_window_aggregation_plan_has_state(spark):
     agg = spark_window_aggregation(read_topic_stream(spark, folder, "*.parquet"))
     assert agg.isStreaming
     assert "event_hour" in agg.columns and F is not None
+
+
+def test_dropped_rows_are_reported_per_batch(spark):
+    from txnflow.streaming.aggregate import dropped_rows_per_batch
+
+    folder = write_files(spark, _late_files(spark))
+    work = tempfile.mkdtemp(prefix="agg-")
+    job = aggregation_stores(work)
+    _run(start_aggregation(_stream(spark, folder, 1), job, f"{work}/checkpoint"))
+    counts = dropped_rows_per_batch(job, spark).collect()
+    assert sum(r["dropped_rows"] for r in counts) == 2  # t7 and t8
+
+
+def test_forwarding_restart_publishes_nothing_twice(spark):
+    from txnflow.streaming.forward import start_forwarding
+
+    rows = [message(f"f{i}", "home", 1.0, T0 + dt.timedelta(seconds=i), i) for i in range(6)]
+    folder = write_files(spark, [rows[:3], rows[3:]])
+    work = tempfile.mkdtemp(prefix="fwd-")
+    for _ in range(2):
+        _run(start_forwarding(_stream(spark, folder, 1), f"{work}/cp", topic_path=f"{work}/sink"))
+    assert spark.read.parquet(f"{work}/sink").count() == 6
+
+
+def test_batch_strict_decode_can_stop_on_first_reject(spark):
+    from txnflow.operators.decode import RejectedMessageError, require_accepted, strict_decode
+
+    good = message("g", "home", 1.0, T0, 0)
+    bad = ("x", "[]", "sales_txn", 0, 1, T0 + dt.timedelta(seconds=1))  # made-up broken message
+    with pytest.raises(RejectedMessageError, match="offset 1: not_object"):
+        require_accepted(strict_decode(spark.createDataFrame([good, bad], TOPIC_MESSAGE)))
+    assert require_accepted(strict_decode(spark.createDataFrame([good], TOPIC_MESSAGE))).count() == 1

@@ -99,6 +99,27 @@ def strict_decode(raw: DataFrame, keep: tuple[str, ...] = ("key", "msg_ts")) ->
     return d.withColumn("reason", reason).withColumnRenamed("_value", "value").drop("_keys")
 
 
+class RejectedMessageError(RuntimeError):
+    """The strict decode rejected a message and the caller asked to stop on it."""
+
+
+def require_accepted(strict: DataFrame) -> DataFrame:
+    """Stop at the first rejected message (arrival order) instead of setting it aside.
+
+    Runs one aggregation over the decoded messages; returns the accepted ones when none is
+    rejected.
+    """
+    arrival = F.struct("msg_ts", "partition", "offset")
+    first = rejected(strict).select(
+        F.min_by(F.struct("partition", "offset", "reason"), arrival).alias("r")
+    ).collect()[0]["r"]
+    if first is not None:
+        raise RejectedMessageError(
+            f"partition {first['partition']} offset {first['offset']}: {first['reason']}"
+        )
+    return accepted(strict)
+
+
 def accepted(strict: DataFrame) -> DataFrame:
     """Messages the strict decode accepts."""
     return strict.filter(F.col("reason").isNull())

@@ -72,6 +72,17 @@ def backfill_category_windows(spark: SparkSession, data_dir: str, seconds: int =
     return window_totals(h, ["productCategory"], seconds)
 
 
+def append_backfill_to_category_sink(spark: SparkSession, data_dir: str, seconds: int = 300) -> DataFrame:
+    """order_by_product after appending the history backfill's windows and categories it does
+    not hold yet (null categories match nulls); stored rows never change."""
+    from txnflow.operators.stores import append_absent
+
+    new = backfill_category_windows(spark, data_dir, seconds).withColumn(
+        "total_amount", F.col("total_amount").cast("decimal(18,2)")
+    )
+    return append_absent(table(spark, data_dir, "window_sink_rows"), new, ["event_hour", "productCategory"])
+
+
 def customer_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue and first and last purchase time per customer over the whole topic.
 

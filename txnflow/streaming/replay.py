@@ -9,9 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.operators.decode import accepted, rejected, strict_decode
+from txnflow.operators.decode import RejectedMessageError, accepted, rejected, require_accepted, strict_decode
 from txnflow.functions.timefmt import parse_event_time
-from txnflow.operators.stores import arrival_key
 from txnflow.schema import FIELDS, SNAKE_COLUMNS
 from txnflow.sinks.batch_table import BatchTable
 from txnflow.sinks.console import print_rows
@@ -19,10 +18,6 @@ from txnflow.sinks.offsets import CommitLog
 from txnflow.sinks.stores import QUARANTINE, REPLAY, RowStore
 
 
-class RejectedMessageError(RuntimeError):
-    """The strict decode rejected a message and the job was asked to stop on it."""
-
-
 def snake_case_columns(a: DataFrame):
     """Decoded fields -> snake-case replay columns (event time parsed)."""
     return [
@@ -57,13 +52,7 @@ class ReplayJob:
         try:
             bad = rejected(s)
             if self.stop_on_reject:
-                first = bad.select(
-                    F.min_by(F.struct("partition", "offset", "reason"), arrival_key()).alias("r")
-                ).collect()[0]["r"]
-                if first is not None:
-                    raise RejectedMessageError(
-                        f"partition {first['partition']} offset {first['offset']}: {first['reason']}"
-                    )
+                require_accepted(s)
             else:
                 self.quarantine.write(bad.select("partition", "offset", "key", "value", "reason"), batch_id)
             rows = accepted(s).select(
