@@ -6,7 +6,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import model
 from tests.helpers import as_rows, assert_bag, assert_keyed
@@ -187,7 +186,7 @@ def test_spark_window_aggregation_plan_has_state(spark):
     folder = write_files(spark, _late_files(spark))
     agg = spark_window_aggregation(read_topic_stream(spark, folder, "*.parquet"))
     assert agg.isStreaming
-    assert "event_hour" in agg.columns and F is not None
+    assert agg.columns == ["event_hour", "productCategory", "num_orders", "total_amount"]
 
 
 def test_dropped_rows_are_reported_per_batch(spark):

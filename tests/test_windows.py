@@ -124,3 +124,29 @@ def test_watermark_jobs(spark, data_dir, topic_model):
     assert_keyed(as_rows(watermark.late_dropped_rows(spark, data_dir)), exp, 2, "late")
     assert_keyed(as_rows(watermark.late_rows_by_window(spark, data_dir)),
                  _flat(model.totals([m for m, _ in late], cat)), 2, "late by window")
+
+
+def test_running_max_splits_one_hot_instant(spark):
+    """A third of the messages share one broker timestamp; ranges still split them."""
+    import random
+
+    from txnflow.operators.ordering import with_key_range_bucket
+    from txnflow.operators.windows import arrival_bounds, with_arrival_max
+
+    rnd = random.Random(3)
+    base = dt.datetime(2026, 11, 2, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(3000):  # made-up arrivals: one in three at the same instant
+        ts = base + dt.timedelta(seconds=100) if i % 3 == 0 else base + dt.timedelta(seconds=i)
+        et = base + dt.timedelta(seconds=rnd.randint(0, 4000))
+        rows.append((ts, i % 7, i, et))
+    df = spark.createDataFrame(rows, "msg_ts timestamp, partition int, offset long, event_time timestamp")
+    bounds = arrival_bounds(df, 16)
+    sizes = [r[1] for r in with_key_range_bucket(df, ["msg_ts", "partition", "offset"], bounds, "b")
+             .groupBy("b").count().collect()]
+    assert max(sizes) <= 3 * len(rows) / 16
+    got = {(r.partition, r.offset): r.max_before for r in with_arrival_max(df, bounds).collect()}
+    top = None
+    for ts, p, o, et in sorted(rows):
+        assert got[(p, o)] == (None if top is None else top.replace(tzinfo=None))
+        top = et if top is None else max(top, et)

@@ -40,7 +40,7 @@ _PARSE_OPTIONS = {
 
 # The parser reads the first JSON value and ignores what follows it, so the text must also end
 # with the object's closing brace, allowing JSON white space (space, tab, line feed, return).
-_ENDS_WITH_OBJECT = r"\}[ \t\n\r]*$"
+ENDS_WITH_OBJECT = r"\}[ \t\n\r]*$"
 
 
 def parse_value(value: Column) -> Column:
@@ -58,7 +58,7 @@ def malformed_flag(value: Column, parsed: Column) -> Column:
     """True when the value is not one JSON object or a field has a type the record forbids."""
     bad = (
         value.isNull()
-        | ~value.rlike(_ENDS_WITH_OBJECT)
+        | ~value.rlike(ENDS_WITH_OBJECT)
         | parsed.isNull()
         | parsed[_CORRUPT].isNotNull()
     )

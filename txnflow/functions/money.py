@@ -1,7 +1,6 @@
 """Money columns: the producer sends doubles, the stores keep decimal cents."""
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from txnflow.schema import MONEY
 

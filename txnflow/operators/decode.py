@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnflow.functions.json_codec import _ENDS_WITH_OBJECT, malformed_flag, parse_value, present_keys
+from txnflow.functions.json_codec import ENDS_WITH_OBJECT, malformed_flag, parse_value, present_keys
 from txnflow.functions.timefmt import parse_event_time
 from txnflow.schema import FIELDS, MESSAGE_ID, STRING_FIELDS
 
@@ -25,7 +25,12 @@ def distinct_messages(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(MESSAGE_ID)
 
 
-def _decoded(raw: DataFrame, keep: list[str], with_keys: bool) -> DataFrame:
+def decode_rows(raw: DataFrame, keep: list[str], with_keys: bool) -> DataFrame:
+    """Decode every row as it is (copies included): ids, ``keep`` columns, 12 fields, malformed.
+
+    With ``with_keys`` the top-level keys (``_keys``) and raw text (``_value``) are kept for the
+    strict check. Works on streaming DataFrames too.
+    """
     # Parse once into a struct column; later projections read its fields. Catalyst keeps the
     # parse in its own projection because it is not cheap to repeat.
     extra = [present_keys(F.col("value")).alias("_keys")] if with_keys else []
@@ -54,7 +59,7 @@ def decode_messages(raw: DataFrame, keep: tuple[str, ...] = ("key", "msg_ts")) -
     be numbers, quantity an integer that fits 32 bits, the other nine fields strings. Keys match
     exactly (case-sensitive); absent keys and JSON nulls give null; extra keys are ignored.
     """
-    return _decoded(distinct_messages(raw), list(keep), with_keys=False)
+    return decode_rows(distinct_messages(raw), list(keep), with_keys=False)
 
 
 def well_formed(
@@ -65,7 +70,7 @@ def well_formed(
     With ``distinct=False`` copies of a message are kept (and the raw text is not shuffled);
     the caller must fold them away, for example by aggregating per message id first.
     """
-    d = decode_messages(raw, keep) if distinct else _decoded(raw, list(keep), with_keys=False)
+    d = decode_messages(raw, keep) if distinct else decode_rows(raw, list(keep), with_keys=False)
     return d.filter(~F.col("malformed")).drop("malformed")
 
 
@@ -86,10 +91,10 @@ def strict_decode(raw: DataFrame, keep: tuple[str, ...] = ("key", "msg_ts")) ->
     The reason is the first that applies: null_value, not_object, missing_key (one of the 12
     keys absent as an exact key; an explicit JSON null is fine), wrong_type.
     """
-    d = _decoded(distinct_messages(raw), list(keep), with_keys=True)
+    d = decode_rows(distinct_messages(raw), list(keep), with_keys=True)
     required = F.array(*[F.lit(f) for f in FIELDS])
     missing = F.size(F.array_except(required, F.coalesce(F.col("_keys"), F.array()))) > 0
-    not_object = F.col("_keys").isNull() | ~F.col("_value").rlike(_ENDS_WITH_OBJECT)
+    not_object = F.col("_keys").isNull() | ~F.col("_value").rlike(ENDS_WITH_OBJECT)
     reason = (
         F.when(F.col("_value").isNull(), F.lit("null_value"))
         .when(not_object, F.lit("not_object"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.functions.money import to_cents
-from txnflow.operators.ordering import with_quantile_bucket, with_running_max
+from txnflow.operators.ordering import key_range_bounds, with_key_range_bucket, with_running_max
 from txnflow.schema import ARRIVAL_ORDER, WINDOW_MONEY
 
 MICROS = 1_000_000
@@ -69,20 +69,22 @@ def window_totals(
     )
 
 
-def with_arrival_max(
-    df: DataFrame, splits: list[float], time_col: str = "event_time"
-) -> DataFrame:
+def arrival_bounds(messages: DataFrame, buckets: int) -> list[tuple]:
+    """Balanced arrival-order ranges (msg_ts, partition, offset) from a sample of ``messages``."""
+    return key_range_bounds(messages.select(*ARRIVAL_ORDER), ARRIVAL_ORDER, buckets)
+
+
+def with_arrival_max(df: DataFrame, bounds: list[tuple], time_col: str = "event_time") -> DataFrame:
     """Add ``max_before`` (largest ``time_col`` among earlier arrivals; null for the first
     arrival) and ``max_all`` (largest of all rows). Arrival order is broker time, then
-    partition, then offset; ``splits`` are broker-time bucket borders from
-    ``ordering.quantile_splits``."""
-    b = with_quantile_bucket(df, "msg_ts", splits, "_arrival_bucket")
+    partition, then offset; ``bounds`` cut it into ranges (see ``arrival_bounds``)."""
+    b = with_key_range_bucket(df, ARRIVAL_ORDER, bounds, "_arrival_bucket")
     return with_running_max(b, time_col, ARRIVAL_ORDER, "_arrival_bucket").drop("_arrival_bucket")
 
 
 def with_watermark_flags(
     kept: DataFrame,
-    splits: list[float],
+    bounds: list[tuple],
     seconds: int = 300,
     delay_seconds: int = 15,
 ) -> DataFrame:
@@ -91,7 +93,7 @@ def with_watermark_flags(
     Adds ``window_start``, ``watermark`` (max_before - delay, null for the first arrival),
     ``late`` (window end <= watermark) and ``finished`` (window end <= max_all - delay).
     """
-    x = with_arrival_max(kept, splits)
+    x = with_arrival_max(kept, bounds)
     start = window_start(F.col("event_time"), seconds)
     end_us = F.unix_micros(F.col("window_start")) + F.lit(seconds * MICROS)
     delay = F.lit(delay_seconds * MICROS)

@@ -9,7 +9,7 @@ from txnflow.operators.decode import distinct_messages
 from txnflow.operators.ordering import block_buckets, with_running_max
 from txnflow.operators.windows import MICROS, window_start
 from txnflow.plans._inputs import kept, messages, table
-from txnflow.sources.topic import RAW_COLUMNS, latest_commits, read_from_committed
+from txnflow.sources.topic import RAW_COLUMNS, read_from_committed
 
 
 def read_topic_earliest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from txnflow.functions.json_codec import encode_json
 from txnflow.functions.timefmt import format_event_time, parse_event_time
-from txnflow.operators.decode import _decoded
+from txnflow.operators.decode import decode_rows
 from txnflow.schema import LEDGER_COLUMNS
 from txnflow.sinks.topic import start_publishing
 
 
 def ledger_layout_stream(stream: DataFrame) -> DataFrame:
     """Topic stream -> (key null, value JSON) for well-formed messages with an id."""
-    d = _decoded(stream, [], with_keys=False).filter(
+    d = decode_rows(stream, [], with_keys=False).filter(
         ~F.col("malformed") & F.col("transactionId").isNotNull()
     )
     cols = [

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.operators.decode import decode_messages
-from txnflow.operators.stores import first_per_id, last_per_id, ledger_candidates, money_overflow
+from txnflow.operators.stores import (
+    decode_documents,
+    first_per_id,
+    last_per_id,
+    ledger_candidates,
+    money_overflow,
+)
 from txnflow.schema import FIELDS, LEDGER_COLUMNS
 from txnflow.sinks.batch_table import BatchTable
 from txnflow.sinks.offsets import CommitLog
@@ -69,8 +75,6 @@ class IngestJob:
 
 def ingest_stores(work: str, ledger_base: DataFrame | None, index_docs: DataFrame | None) -> IngestJob:
     """Stores of one ingest deployment under folder ``work``."""
-    from txnflow.operators.stores import decode_documents
-
     base_docs = None
     if index_docs is not None:
         base_docs = decode_documents(index_docs).withColumn("msg_ts", F.lit(None).cast("timestamp"))

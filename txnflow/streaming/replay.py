@@ -9,14 +9,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.operators.decode import RejectedMessageError, accepted, rejected, require_accepted, strict_decode
 from txnflow.functions.timefmt import parse_event_time
+from txnflow.operators.decode import RejectedMessageError, accepted, rejected, require_accepted, strict_decode
 from txnflow.schema import FIELDS, SNAKE_COLUMNS
 from txnflow.sinks.batch_table import BatchTable
 from txnflow.sinks.console import print_rows
 from txnflow.sinks.offsets import CommitLog
 from txnflow.sinks.stores import QUARANTINE, REPLAY, RowStore
 
+__all__ = ["RejectedMessageError", "ReplayJob", "replay_stores", "snake_case_columns", "start_replay"]
+
 
 def snake_case_columns(a: DataFrame):
     """Decoded fields -> snake-case replay columns (event time parsed)."""
