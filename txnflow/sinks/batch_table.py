@@ -1,18 +1,25 @@
-"""A Parquet table written one micro-batch at a time.
+"""A Parquet table written one micro-batch at a time, append-only.
 
-Rows live under ``<path>/batch_id=<n>/``. Writing batch n replaces that folder only (dynamic
-partition overwrite), so repeating a batch after a failure leaves the table as if it ran once.
-Readers can ask for the rows written before a batch, which is what insert-if-absent and
-append-if-absent compare against.
+Rows live under ``<path>/batch_id=<n>/attempt=<a>/``. Every write of a batch is a new attempt
+and nothing is ever deleted; after the rows are written, a one-row marker (batch id, attempt)
+is appended to ``<path>/_commits``. Readers take, for each batch id, the latest committed
+attempt only, so repeating a batch after a failure leaves the table as if it ran once, and an
+attempt that died half-way is never read. Readers can also ask for the rows written before a
+batch, which is what insert-if-absent and append-if-absent compare against.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
+COMMITS = T.StructType([T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType())])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -30,12 +37,24 @@ class BatchTable:
         self.schema = schema
         self.base = base
 
+    def _commits(self, spark: SparkSession) -> DataFrame:
+        path = f"{self.path}/_commits"
+        if not path_exists(spark, path):
+            return spark.createDataFrame([], COMMITS)
+        commits = spark.read.schema(COMMITS).parquet(path)
+        return commits.groupBy(BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
+
     def _stored(self, spark: SparkSession) -> DataFrame:
-        full = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
+        full = T.StructType(
+            [*self.schema.fields, T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType())]
+        )
         if path_exists(spark, self.path):
-            df = spark.read.schema(full).parquet(self.path)
+            rows = spark.read.schema(full).option("basePath", self.path).parquet(self.path)
+            # One row per committed batch: small, bounded by the number of batches.
+            rows = rows.join(F.broadcast(self._commits(spark)), [BATCH, ATTEMPT], "left_semi")
         else:
-            df = spark.createDataFrame([], full)
+            rows = spark.createDataFrame([], full)
+        df = rows.drop(ATTEMPT)
         if self.base is not None:
             base = self.base.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
             df = base.withColumn(BATCH, F.lit(-1).cast("long")).unionByName(df)
@@ -49,12 +68,16 @@ class BatchTable:
         return df if with_batch else df.drop(BATCH)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Replace this batch's rows with ``df``."""
+        """Write ``df`` as a new attempt of batch ``batch_id`` and commit it."""
+        spark = df.sparkSession
+        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         (
             out.withColumn(BATCH, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
+            .withColumn(ATTEMPT, F.lit(attempt))
+            .write.mode("append")
+            .partitionBy(BATCH, ATTEMPT)
             .parquet(self.path)
         )
+        marker = spark.createDataFrame([(batch_id, attempt)], COMMITS)
+        marker.coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")

@@ -23,5 +23,5 @@ def bulk_lines(docs: DataFrame, index: str = "transactions") -> DataFrame:
 
 
 def write_bulk(docs: DataFrame, path: str, index: str = "transactions") -> None:
-    """Write the bulk payload as text files (one file per task)."""
-    bulk_lines(docs, index).write.mode("overwrite").text(path)
+    """Write the bulk payload as text files (one file per task) into a new folder ``path``."""
+    bulk_lines(docs, index).write.mode("errorifexists").text(path)

@@ -10,6 +10,7 @@ nothing new. Text is staged with the writer's default column type and cast in th
 from __future__ import annotations
 
 import time
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,7 +83,7 @@ class JdbcTable:
 
     def stage(self, rows: DataFrame, name: str) -> None:
         opts = dict(self.properties, batchsize=str(self.batchsize))
-        rows.write.jdbc(self.url, name, mode="overwrite", properties=opts)
+        rows.write.jdbc(self.url, name, mode="errorifexists", properties=opts)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.jdbc(self.url, self.table, properties=self.properties)
@@ -110,6 +111,11 @@ def _same(col: str, types: dict[str, str]) -> str:
     return f"({b} = {a} OR ({b} IS NULL AND {a} IS NULL))"
 
 
+def _stage_name(table: str, batch_id: int) -> str:
+    """A stage table of its own for each attempt, so no attempt replaces another's table."""
+    return f"{table}_STAGE_{batch_id}_{uuid.uuid4().hex[:8].upper()}"
+
+
 def insert_missing_keys(spark: SparkSession, target: JdbcTable, rows: DataFrame, keys: list[str],
                         batch_id: int, retries: int = 5, wait_seconds: float = 1.0,
                         guard: bool = True) -> None:
@@ -121,19 +127,22 @@ def insert_missing_keys(spark: SparkSession, target: JdbcTable, rows: DataFrame,
     target.create_if_missing(spark)
     cols = _columns(target.ddl)
     types = _types(target.ddl)
-    stage = f"{target.table}_STAGE_{batch_id}"
     select = ", ".join(_cast("s", c, types) for c in cols)
     match = " AND ".join(_same(k, types) for k in keys)
     names = ", ".join(f'"{c}"' for c in cols)
-    where = f" WHERE NOT EXISTS (SELECT 1 FROM {target.table} t WHERE {match})" if guard else ""
-    statements = [
-        f"INSERT INTO {target.table} ({names}) SELECT {select} FROM {stage} s{where}",
-        f"DROP TABLE {stage}",
-    ]
+
+    def statements(stage: str) -> list[str]:
+        where = f" WHERE NOT EXISTS (SELECT 1 FROM {target.table} t WHERE {match})" if guard else ""
+        return [
+            f"INSERT INTO {target.table} ({names}) SELECT {select} FROM {stage} s{where}",
+            f"DROP TABLE {stage}",
+        ]
+
     for attempt in range(retries + 1):
+        stage = _stage_name(target.table, batch_id)
         try:
             target.stage(rows.select(*cols), stage)
-            target.execute(spark, statements)
+            target.execute(spark, statements(stage))
             return
         except Exception:
             if attempt == retries:
@@ -154,21 +163,24 @@ def insert_new_messages(spark: SparkSession, target: JdbcTable, rows: DataFrame,
     ledger.create_if_missing(spark)
     cols = _columns(target.ddl)
     types = _types(target.ddl)
-    stage = f"{target.table}_STAGE_{batch_id}"
-    seen = (f'NOT EXISTS (SELECT 1 FROM {ledger.table} d WHERE d."_partition" = s."_partition" '
-            f'AND d."_offset" = s."_offset")')
     names = ", ".join(f'"{c}"' for c in cols)
-    statements = [
-        f"INSERT INTO {target.table} ({names}) SELECT {', '.join(_cast('s', c, types) for c in cols)} "
-        f"FROM {stage} s WHERE {seen}",
-        f'INSERT INTO {ledger.table} ("_partition", "_offset") SELECT s."_partition", s."_offset" '
-        f"FROM {stage} s WHERE {seen}",
-        f"DROP TABLE {stage}",
-    ]
+
+    def statements(stage: str) -> list[str]:
+        seen = (f'NOT EXISTS (SELECT 1 FROM {ledger.table} d WHERE d."_partition" = s."_partition" '
+                f'AND d."_offset" = s."_offset")')
+        return [
+            f"INSERT INTO {target.table} ({names}) SELECT {', '.join(_cast('s', c, types) for c in cols)} "
+            f"FROM {stage} s WHERE {seen}",
+            f'INSERT INTO {ledger.table} ("_partition", "_offset") SELECT s."_partition", s."_offset" '
+            f"FROM {stage} s WHERE {seen}",
+            f"DROP TABLE {stage}",
+        ]
+
     for attempt in range(retries + 1):
+        stage = _stage_name(target.table, batch_id)
         try:
             target.stage(rows.select(*cols, "_partition", "_offset"), stage)
-            target.execute(spark, statements)
+            target.execute(spark, statements(stage))
             return
         except Exception:
             if attempt == retries:
