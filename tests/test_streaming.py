@@ -34,16 +34,18 @@ def message(tid, category, amount, when, offset, partition=0, arrival=None, **ex
 
 
 def write_files(spark, rows_per_file):
-    """Write each list of rows as its own Parquet file, in order, into a fresh folder."""
+    """Write each list of rows as its own Parquet file, in order, into a fresh folder; files get
+    increasing modification times so a file stream reads them in that order."""
     folder = tempfile.mkdtemp(prefix="topic-")
+    seen = set()
     for i, rows in enumerate(rows_per_file):
         df = spark.createDataFrame(rows, TOPIC_MESSAGE)
         df.coalesce(1).write.mode("append").parquet(folder)
         stamp = 1_700_000_000 + i
         for name in os.listdir(folder):
-            path = os.path.join(folder, name)
-            if name.endswith(".parquet") and os.path.getmtime(path) > 1_800_000_000 - 1:
-                os.utime(path, (stamp, stamp))
+            if name.endswith(".parquet") and name not in seen:
+                seen.add(name)
+                os.utime(os.path.join(folder, name), (stamp, stamp))
     return folder
 
 
