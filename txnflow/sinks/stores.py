@@ -76,8 +76,11 @@ class IndexStore:
         self.table.write(docs, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The document of each id's latest arrival; stored documents without an arrival (the
+        index as it was before the job) lose to any message. Ordering by arrival rather than
+        by batch makes a late copy of an older message harmless."""
         stored = self.table.read(spark, with_batch=True)
-        version = F.struct(F.col("batch_id"), arrival_key())
+        version = F.struct(arrival_key(), F.col("batch_id"))
         latest = stored.groupBy("doc_id").agg(F.max_by(F.struct("doc_id", *FIELDS), version).alias("_d"))
         return latest.select("_d.*")
 
