@@ -180,3 +180,35 @@ def test_commit_log_resumes_a_group(spark):
         "checkpointLocation", f"{folder}/cp").start()
     q.awaitTermination()
     assert sorted(r.offset for r in spark.table("resumed").collect()) == list(range(25, 30))
+
+
+def test_streaming_jobs_write_to_jdbc(spark):
+    from txnflow.sinks.batch_table import BatchTable
+    from txnflow.sinks.jdbc import jdbc_ledger, jdbc_replay_rows, jdbc_window_stores
+    from txnflow.sinks.stores import QUARANTINE, IndexStore
+    from txnflow.sources.topic import read_topic_stream
+    from txnflow.streaming.aggregate import WindowAggregationJob, start_aggregation
+    from txnflow.streaming.ingest import IngestJob, start_ingest
+    from txnflow.streaming.replay import ReplayJob, start_replay
+
+    url = _derby()
+    folder = tempfile.mkdtemp(prefix="topic-")
+    _messages(spark, 120).write.parquet(f"{folder}/topic")
+    ingest = IngestJob(ledger=jdbc_ledger(url), index=IndexStore(f"{folder}/index"),
+                       quarantine=BatchTable(f"{folder}/q", QUARANTINE))
+    for _ in range(2):
+        q = start_ingest(read_topic_stream(spark, f"{folder}/topic"), ingest, f"{folder}/cp-ingest")
+        q.awaitTermination()
+    assert ingest.ledger.read(spark).count() == 120
+
+    by_cat, by_win = jdbc_window_stores(url)
+    agg = WindowAggregationJob(by_cat, by_win, f"{folder}/state")
+    q = start_aggregation(read_topic_stream(spark, f"{folder}/topic"), agg, f"{folder}/cp-agg")
+    q.awaitTermination()
+    assert by_cat.read(spark).count() > 0 and by_win.read(spark).count() > 0
+
+    replay = ReplayJob(store=jdbc_replay_rows(url), quarantine=BatchTable(f"{folder}/rq", QUARANTINE),
+                       console=False)
+    q = start_replay(read_topic_stream(spark, f"{folder}/topic"), replay, f"{folder}/cp-replay")
+    q.awaitTermination()
+    assert replay.store.read(spark).count() == 120

@@ -77,16 +77,22 @@ class JdbcTable:
         finally:
             conn.close()
 
+    @property
+    def quoted(self) -> str:
+        """The table name as a quoted identifier (``transaction`` is a reserved word in some
+        databases)."""
+        return f'"{self.table}"'
+
     def create_if_missing(self, spark: SparkSession) -> None:
         if not self.exists(spark):
-            self.execute(spark, [f"CREATE TABLE {self.table} ({self.ddl})"])
+            self.execute(spark, [f"CREATE TABLE {self.quoted} ({self.ddl})"])
 
     def stage(self, rows: DataFrame, name: str) -> None:
         opts = dict(self.properties, batchsize=str(self.batchsize))
         rows.write.jdbc(self.url, name, mode="errorifexists", properties=opts)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.jdbc(self.url, self.table, properties=self.properties)
+        return spark.read.jdbc(self.url, self.quoted, properties=self.properties)
 
 
 def _columns(ddl: str) -> list[str]:
@@ -132,9 +138,9 @@ def insert_missing_keys(spark: SparkSession, target: JdbcTable, rows: DataFrame,
     names = ", ".join(f'"{c}"' for c in cols)
 
     def statements(stage: str) -> list[str]:
-        where = f" WHERE NOT EXISTS (SELECT 1 FROM {target.table} t WHERE {match})" if guard else ""
+        where = f" WHERE NOT EXISTS (SELECT 1 FROM {target.quoted} t WHERE {match})" if guard else ""
         return [
-            f"INSERT INTO {target.table} ({names}) SELECT {select} FROM {stage} s{where}",
+            f"INSERT INTO {target.quoted} ({names}) SELECT {select} FROM {stage} s{where}",
             f"DROP TABLE {stage}",
         ]
 
@@ -166,12 +172,12 @@ def insert_new_messages(spark: SparkSession, target: JdbcTable, rows: DataFrame,
     names = ", ".join(f'"{c}"' for c in cols)
 
     def statements(stage: str) -> list[str]:
-        seen = (f'NOT EXISTS (SELECT 1 FROM {ledger.table} d WHERE d."_partition" = s."_partition" '
+        seen = (f'NOT EXISTS (SELECT 1 FROM {ledger.quoted} d WHERE d."_partition" = s."_partition" '
                 f'AND d."_offset" = s."_offset")')
         return [
-            f"INSERT INTO {target.table} ({names}) SELECT {', '.join(_cast('s', c, types) for c in cols)} "
+            f"INSERT INTO {target.quoted} ({names}) SELECT {', '.join(_cast('s', c, types) for c in cols)} "
             f"FROM {stage} s WHERE {seen}",
-            f'INSERT INTO {ledger.table} ("_partition", "_offset") SELECT s."_partition", s."_offset" '
+            f'INSERT INTO {ledger.quoted} ("_partition", "_offset") SELECT s."_partition", s."_offset" '
             f"FROM {stage} s WHERE {seen}",
             f"DROP TABLE {stage}",
         ]
@@ -236,3 +242,29 @@ class JdbcRowStore:
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.target.read(spark)
+
+
+# Table names of the relational targets the jobs write to.
+LEDGER_TABLE = "transaction"
+CATEGORY_WINDOW_TABLE = "order_by_product"
+TOTAL_WINDOW_TABLE = "order_by_window"
+REPLAY_TABLE = "transactions"
+
+
+def jdbc_ledger(url: str, properties: dict | None = None, table: str = LEDGER_TABLE,
+                fail_on_existing: bool = False) -> JdbcLedgerStore:
+    return JdbcLedgerStore(JdbcTable(url, table, LEDGER_DDL, dict(properties or {})), fail_on_existing)
+
+
+def jdbc_window_stores(url: str, properties: dict | None = None) -> tuple[JdbcWindowStore, JdbcWindowStore]:
+    """(order_by_product, order_by_window) stores for the windowed aggregation job."""
+    props = dict(properties or {})
+    return (
+        JdbcWindowStore(JdbcTable(url, CATEGORY_WINDOW_TABLE, ORDER_BY_PRODUCT_DDL, props),
+                        ["event_hour", "productCategory"]),
+        JdbcWindowStore(JdbcTable(url, TOTAL_WINDOW_TABLE, ORDER_BY_WINDOW_DDL, props), ["event_hour"]),
+    )
+
+
+def jdbc_replay_rows(url: str, properties: dict | None = None, table: str = REPLAY_TABLE) -> JdbcRowStore:
+    return JdbcRowStore(JdbcTable(url, table, TRANSACTIONS_DDL, dict(properties or {})))
