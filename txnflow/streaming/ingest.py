@@ -37,10 +37,16 @@ class IngestJob:
     commits: CommitLog | None = None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # An empty batch (such as the one that only advances a stateful source) changes
-        # nothing: later batches read state from the last batch that wrote it.
-        if batch.isEmpty():
-            return
+        # The batch is read several times below; keep it so the source and any stateful step
+        # before this sink run once per batch. An empty batch changes nothing.
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                self._process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         decoded = decode_messages(batch).persist()
         try:
