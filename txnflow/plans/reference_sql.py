@@ -53,7 +53,9 @@ kept AS (
     CASE WHEN regexp_full_match(transactionDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}')
          THEN TRY_CAST(replace(transactionDate, 'T', ' ') AS TIMESTAMP) END AS event_time,
     CASE WHEN abs(totalAmount) < 1e17 AND abs(round(TRY_CAST(totalAmount::VARCHAR AS DECIMAL(38, 20)), 2)) < 100000000
-         THEN round(TRY_CAST(totalAmount::VARCHAR AS DECIMAL(38, 20)), 2) END AS cents
+         THEN round(TRY_CAST(totalAmount::VARCHAR AS DECIMAL(38, 20)), 2) END AS cents,
+    CASE WHEN abs(productPrice) < 1e17 AND abs(round(TRY_CAST(productPrice::VARCHAR AS DECIMAL(38, 20)), 2)) < 100000000
+         THEN round(TRY_CAST(productPrice::VARCHAR AS DECIMAL(38, 20)), 2) END AS price_cents
   FROM decoded WHERE NOT malformed
 )
 """
@@ -263,3 +265,60 @@ SELECT partition, "offset", transactionId, productId, productName, productCatego
   productQuantity, productBrand, currency, customerId, transactionDate, paymentMethod, totalAmount
 FROM strict WHERE reason IS NULL
 """
+
+ROUND_MONEY_TO_CENTS_SQL = f"""
+WITH {_DECODED}
+SELECT partition, "offset", price_cents::DECIMAL(10, 2) AS productPrice, cents::DECIMAL(10, 2) AS totalAmount,
+  (productPrice IS NOT NULL AND price_cents IS NULL) OR (totalAmount IS NOT NULL AND cents IS NULL) AS overflow
+FROM kept
+"""
+
+DUPLICATE_MESSAGES_REPORT_SQL = f"""
+WITH {_DECODED}
+SELECT transactionId, count(*) AS messages,
+  count(DISTINCT row(transactionId, productId, productName, productCategory, productPrice, productQuantity,
+                     productBrand, currency, customerId, transactionDate, paymentMethod, totalAmount)) AS versions,
+  min(msg_ts) AS first_msg_ts, max(msg_ts) AS last_msg_ts
+FROM decoded WHERE NOT malformed AND transactionId IS NOT NULL
+GROUP BY transactionId HAVING count(*) >= 2
+"""
+
+CATEGORY_SPELLING_VARIANTS_SQL = f"""
+WITH {_DECODED},
+spellings AS (
+  SELECT productCategory AS spelling, lower(regexp_replace(productCategory, '^\\s+|\\s+$', '', 'g')) AS normalized,
+    count(*) AS messages
+  FROM decoded WHERE NOT malformed AND productCategory IS NOT NULL GROUP BY ALL
+)
+SELECT spelling, normalized, messages FROM spellings
+QUALIFY count(*) OVER (PARTITION BY normalized) >= 2
+"""
+
+_MERGED_LEDGER = """
+candidates AS (
+  SELECT transactionId, productId, productName, productCategory, price_cents::DECIMAL(10, 2) AS productPrice,
+    productQuantity, productBrand, currency, customerId, timezone('UTC', event_time) AS transactionDatetime,
+    paymentMethod, cents::DECIMAL(10, 2) AS totalAmount
+  FROM kept
+  WHERE transactionId IS NOT NULL
+    AND NOT ((productPrice IS NOT NULL AND price_cents IS NULL) OR (totalAmount IS NOT NULL AND cents IS NULL))
+  QUALIFY row_number() OVER (PARTITION BY transactionId ORDER BY msg_ts, partition, "offset") = 1
+),
+merged AS (
+  SELECT * FROM ledger_rows
+  UNION ALL
+  SELECT * FROM candidates c WHERE NOT EXISTS (SELECT 1 FROM ledger_rows l WHERE l.transactionId = c.transactionId)
+)
+"""
+
+MERGE_LEDGER_SQL = f"""
+WITH {_DECODED}, {_MERGED_LEDGER}
+SELECT * FROM merged
+"""
+
+LEDGER_DAILY_REVENUE_BY_CURRENCY_SQL = f"""
+WITH {_DECODED}, {_MERGED_LEDGER}
+SELECT timezone('UTC', transactionDatetime)::DATE AS day, currency, count(*) AS orders,
+  sum(totalAmount)::DECIMAL(20, 2) AS revenue
+FROM merged WHERE transactionDatetime IS NOT NULL GROUP BY ALL
+"""
