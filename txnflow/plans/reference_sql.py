@@ -322,3 +322,89 @@ SELECT timezone('UTC', transactionDatetime)::DATE AS day, currency, count(*) AS
   sum(totalAmount)::DECIMAL(20, 2) AS revenue
 FROM merged WHERE transactionDatetime IS NOT NULL GROUP BY ALL
 """
+
+
+def _window_by(field: str, bucket: str = "INTERVAL 5 MINUTE") -> str:
+    return f"""
+WITH {_DECODED}
+SELECT time_bucket({bucket}, event_time) AS event_hour, {field},
+  count(transactionId) AS num_orders, sum(cents)::DOUBLE AS total_amount
+FROM kept WHERE event_time IS NOT NULL GROUP BY ALL
+"""
+
+
+SALES_BY_PRODUCT_WINDOW_SQL = _window_by("productId")
+SALES_BY_CURRENCY_WINDOW_SQL = _window_by("currency")
+SALES_BY_PAYMENT_METHOD_WINDOW_SQL = _window_by("paymentMethod")
+SALES_BY_BRAND_WINDOW_SQL = _window_by("productBrand")
+HOURLY_SALES_BY_CATEGORY_SQL = _window_by("productCategory", "INTERVAL 1 HOUR")
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = f"""
+WITH {_DECODED},
+totals AS (
+  SELECT customerId, count(transactionId) AS orders, sum(cents)::DOUBLE AS revenue
+  FROM kept WHERE event_time IS NOT NULL GROUP BY ALL
+)
+SELECT (row_number() OVER (ORDER BY revenue DESC, customerId))::INTEGER AS rank, customerId, orders, revenue
+FROM totals WHERE customerId IS NOT NULL AND revenue IS NOT NULL
+ORDER BY revenue DESC, customerId LIMIT 100
+"""
+
+OUT_OF_ORDER_ROWS_BY_PARTITION_SQL = f"""
+WITH {_DECODED},
+ordered AS (
+  SELECT partition, event_time,
+    max(event_time) OVER (PARTITION BY partition ORDER BY "offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before
+  FROM kept WHERE event_time IS NOT NULL
+)
+SELECT partition, count(*) AS messages, count(*) FILTER (WHERE event_time < max_before) AS out_of_order,
+  max((epoch_us(max_before) - epoch_us(event_time)) / 1e6) FILTER (WHERE event_time < max_before) AS max_lag_seconds
+FROM ordered GROUP BY partition
+"""
+
+DOMAIN_RULE_VIOLATIONS_SQL = f"""
+WITH {_DECODED},
+d AS (SELECT * FROM decoded WHERE NOT malformed)
+SELECT partition, "offset", 'quantity' AS rule, transactionId FROM d
+  WHERE productQuantity NOT BETWEEN 1 AND 10
+UNION ALL
+SELECT partition, "offset", 'price', transactionId FROM d
+  WHERE productPrice < 10 OR productPrice > 1000 OR length(split_part(productPrice::VARCHAR, '.', 2)) > 2
+UNION ALL
+SELECT partition, "offset", 'total', transactionId FROM d
+  WHERE abs(totalAmount - productPrice * productQuantity) > 0.005
+UNION ALL
+SELECT partition, "offset", 'currency', transactionId FROM d WHERE currency NOT IN ('USD', 'GBP')
+UNION ALL
+SELECT partition, "offset", 'payment', transactionId FROM d
+  WHERE paymentMethod NOT IN ('credit_card', 'debit_card', 'online_transfer')
+UNION ALL
+SELECT partition, "offset", 'time', transactionId FROM d
+  WHERE transactionDate IS NOT NULL AND NOT coalesce(
+    regexp_full_match(transactionDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\\.[0-9]{{1,6}}')
+    AND TRY_CAST(replace(transactionDate, 'T', ' ') AS TIMESTAMP) IS NOT NULL, false)
+"""
+
+HISTORY_TOPIC_OVERLAP_SQL = f"""
+WITH {_DECODED},
+h AS (
+  SELECT transaction_id AS id, 1 AS is_history,
+    row(transaction_id, product_id, product_name, product_category, product_price, product_quantity,
+        product_brand, currency, customer_id, timezone('UTC', transaction_date), payment_method, total_amount) AS v
+  FROM txn_history WHERE transaction_id IS NOT NULL
+),
+m AS (
+  SELECT transactionId AS id, 0 AS is_history,
+    row(transactionId, productId, productName, productCategory, productPrice, productQuantity,
+        productBrand, currency, customerId,
+        CASE WHEN regexp_full_match(transactionDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\\.[0-9]{{1,6}}')
+             THEN TRY_CAST(replace(transactionDate, 'T', ' ') AS TIMESTAMP) END,
+        paymentMethod, totalAmount) AS v
+  FROM decoded WHERE NOT malformed AND transactionId IS NOT NULL
+),
+both_sides AS (SELECT * FROM h UNION ALL SELECT * FROM m)
+SELECT id AS transaction_id, sum(is_history)::BIGINT AS history_rows, sum(1 - is_history)::BIGINT AS messages,
+  count(DISTINCT v) = 1 AS agree
+FROM both_sides GROUP BY id HAVING sum(is_history) > 0 AND sum(1 - is_history) > 0
+"""
