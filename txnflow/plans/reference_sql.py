@@ -408,3 +408,102 @@ SELECT id AS transaction_id, sum(is_history)::BIGINT AS history_rows, sum(1 - is
   count(DISTINCT v) = 1 AS agree
 FROM both_sides GROUP BY id HAVING sum(is_history) > 0 AND sum(1 - is_history) > 0
 """
+
+MERGE_CATEGORY_WINDOW_SINK_SQL = f"""
+WITH {_DECODED}, {_FLAGGED},
+new_rows AS (
+  SELECT timezone('UTC', window_start) AS event_hour, productCategory, count(transactionId) AS num_orders,
+    sum(cents)::DECIMAL(18, 2) AS total_amount
+  FROM marked WHERE NOT late AND finished GROUP BY ALL
+)
+SELECT * FROM window_sink_rows
+UNION ALL
+SELECT * FROM new_rows n WHERE NOT EXISTS (
+  SELECT 1 FROM window_sink_rows t
+  WHERE t.event_hour = n.event_hour AND t.productCategory IS NOT DISTINCT FROM n.productCategory)
+"""
+
+MERGE_TOTAL_WINDOW_SINK_SQL = f"""
+WITH {_DECODED}, {_FLAGGED},
+new_rows AS (
+  SELECT timezone('UTC', window_start) AS event_hour, count(transactionId) AS num_orders,
+    sum(cents)::DECIMAL(18, 2) AS total_amount
+  FROM marked WHERE NOT late AND finished GROUP BY ALL
+)
+SELECT * FROM window_total_rows
+UNION ALL
+SELECT * FROM new_rows n WHERE NOT EXISTS (SELECT 1 FROM window_total_rows t WHERE t.event_hour = n.event_hour)
+"""
+
+INSERT_REPLAY_ROWS_SQL = f"""
+WITH {_DECODED}, {_STRICT}
+SELECT * FROM txn_history
+UNION ALL
+SELECT transactionId, productId, productName, productCategory, productPrice, productQuantity, productBrand,
+  currency, customerId,
+  timezone('UTC', CASE WHEN regexp_full_match(transactionDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\\.[0-9]{{1,6}}')
+       THEN TRY_CAST(replace(transactionDate, 'T', ' ') AS TIMESTAMP) END),
+  paymentMethod, totalAmount
+FROM strict WHERE reason IS NULL
+"""
+
+BACKFILL_LEDGER_FROM_HISTORY_SQL = """
+WITH h AS (
+  SELECT DISTINCT * FROM txn_history h
+  WHERE transaction_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM ledger_rows l WHERE l.transactionId = h.transaction_id)
+),
+c AS (
+  SELECT *,
+    CASE WHEN abs(product_price) < 1e17 AND abs(round(TRY_CAST(product_price::VARCHAR AS DECIMAL(38, 20)), 2)) < 100000000
+         THEN round(TRY_CAST(product_price::VARCHAR AS DECIMAL(38, 20)), 2) END AS price_cents,
+    CASE WHEN abs(total_amount) < 1e17 AND abs(round(TRY_CAST(total_amount::VARCHAR AS DECIMAL(38, 20)), 2)) < 100000000
+         THEN round(TRY_CAST(total_amount::VARCHAR AS DECIMAL(38, 20)), 2) END AS total_cents,
+    count(*) OVER (PARTITION BY transaction_id) AS n
+  FROM h
+)
+SELECT * FROM ledger_rows
+UNION ALL
+SELECT transaction_id, product_id, product_name, product_category, price_cents::DECIMAL(10, 2), product_quantity,
+  product_brand, currency, customer_id, transaction_date, payment_method, total_cents::DECIMAL(10, 2)
+FROM c
+WHERE n = 1 AND NOT ((product_price IS NOT NULL AND price_cents IS NULL) OR (total_amount IS NOT NULL AND total_cents IS NULL))
+"""
+
+CORRECTED_TRANSACTIONS_SQL = f"""
+WITH {_DECODED},
+m AS (SELECT * FROM decoded WHERE NOT malformed AND transactionId IS NOT NULL),
+ends AS (
+  SELECT transactionId, count(*) AS n,
+    arg_min({{'p': partition, 'o': "offset", 'productId': productId, 'productName': productName,
+             'productCategory': productCategory, 'productPrice': productPrice, 'productQuantity': productQuantity,
+             'productBrand': productBrand, 'currency': currency, 'customerId': customerId,
+             'transactionDate': transactionDate, 'paymentMethod': paymentMethod, 'totalAmount': totalAmount}},
+            {{'t': msg_ts, 'p': partition, 'o': "offset"}}) AS a,
+    arg_max({{'p': partition, 'o': "offset", 'productId': productId, 'productName': productName,
+             'productCategory': productCategory, 'productPrice': productPrice, 'productQuantity': productQuantity,
+             'productBrand': productBrand, 'currency': currency, 'customerId': customerId,
+             'transactionDate': transactionDate, 'paymentMethod': paymentMethod, 'totalAmount': totalAmount}},
+            {{'t': msg_ts, 'p': partition, 'o': "offset"}}) AS b
+  FROM m GROUP BY transactionId
+),
+diffs AS (
+  SELECT transactionId, a, b, list_filter([
+      CASE WHEN a.productId IS DISTINCT FROM b.productId THEN 'productId' END,
+      CASE WHEN a.productName IS DISTINCT FROM b.productName THEN 'productName' END,
+      CASE WHEN a.productCategory IS DISTINCT FROM b.productCategory THEN 'productCategory' END,
+      CASE WHEN a.productPrice IS DISTINCT FROM b.productPrice THEN 'productPrice' END,
+      CASE WHEN a.productQuantity IS DISTINCT FROM b.productQuantity THEN 'productQuantity' END,
+      CASE WHEN a.productBrand IS DISTINCT FROM b.productBrand THEN 'productBrand' END,
+      CASE WHEN a.currency IS DISTINCT FROM b.currency THEN 'currency' END,
+      CASE WHEN a.customerId IS DISTINCT FROM b.customerId THEN 'customerId' END,
+      CASE WHEN a.transactionDate IS DISTINCT FROM b.transactionDate THEN 'transactionDate' END,
+      CASE WHEN a.paymentMethod IS DISTINCT FROM b.paymentMethod THEN 'paymentMethod' END,
+      CASE WHEN a.totalAmount IS DISTINCT FROM b.totalAmount THEN 'totalAmount' END
+    ], lambda x: x IS NOT NULL) AS changed_fields
+  FROM ends WHERE n >= 2
+)
+SELECT transactionId, a.p AS first_partition, a.o AS first_offset, b.p AS last_partition, b.o AS last_offset,
+  changed_fields
+FROM diffs WHERE len(changed_fields) > 0
+"""
