@@ -507,3 +507,101 @@ SELECT transactionId, a.p AS first_partition, a.o AS first_offset, b.p AS last_p
   changed_fields
 FROM diffs WHERE len(changed_fields) > 0
 """
+
+
+def _typed_fields(text: str) -> tuple[str, str]:
+    """(type check, field list) SQL for a JSON text column, with the decoder's rules."""
+    strings = ["transactionId", "productId", "productName", "productCategory", "productBrand", "currency",
+               "customerId", "transactionDate", "paymentMethod"]
+    checks = [f"coalesce(json_type({text}, '$.{f}'), 'NULL') IN ('VARCHAR', 'NULL')" for f in strings]
+    checks += [f"coalesce(json_type({text}, '$.{f}'), 'NULL') IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'NULL')"
+               for f in ("productPrice", "totalAmount")]
+    checks.append(
+        f"(coalesce(json_type({text}, '$.productQuantity'), 'NULL') = 'NULL' OR "
+        f"(json_type({text}, '$.productQuantity') IN ('UBIGINT', 'BIGINT') AND "
+        f"json_extract({text}, '$.productQuantity')::HUGEINT BETWEEN -2147483648 AND 2147483647))"
+    )
+    fields = []
+    for f in ["transactionId", "productId", "productName", "productCategory", "productPrice", "productQuantity",
+              "productBrand", "currency", "customerId", "transactionDate", "paymentMethod", "totalAmount"]:
+        if f in ("productPrice", "totalAmount"):
+            expr = f"json_extract({text}, '$.{f}')::DOUBLE"
+        elif f == "productQuantity":
+            expr = f"json_extract({text}, '$.{f}')::INTEGER"
+        else:
+            expr = f"json_extract_string({text}, '$.{f}')"
+        fields.append(f"CASE WHEN ok THEN {expr} END AS {f}")
+    return " AND ".join(checks), ",\n    ".join(fields)
+
+
+_DOC_CHECKS, _DOC_FIELDS = _typed_fields("doc")
+
+_UPSERTED_INDEX = f"""
+docs_obj AS (
+  SELECT doc_id, doc,
+    CASE WHEN doc IS NOT NULL AND json_valid(doc) THEN json_type(doc) = 'OBJECT' ELSE false END AS is_obj
+  FROM index_docs
+),
+docs_typed AS (SELECT *, CASE WHEN is_obj THEN {_DOC_CHECKS} ELSE false END AS ok FROM docs_obj),
+docs AS (SELECT doc_id, {_DOC_FIELDS} FROM docs_typed),
+latest AS (
+  SELECT transactionId AS doc_id, transactionId, productId, productName, productCategory, productPrice,
+    productQuantity, productBrand, currency, customerId, transactionDate, paymentMethod, totalAmount
+  FROM decoded WHERE NOT malformed AND transactionId IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY transactionId ORDER BY msg_ts DESC, partition DESC, "offset" DESC) = 1
+),
+upserted AS (
+  SELECT * FROM latest
+  UNION ALL
+  SELECT * FROM docs d WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.doc_id = d.doc_id)
+)
+"""
+
+UPSERT_INDEX_DOCUMENTS_SQL = f"""
+WITH {_DECODED}, {_UPSERTED_INDEX}
+SELECT * FROM upserted
+"""
+
+
+def _cents_sql(x: str) -> str:
+    return (f"CASE WHEN abs({x}) < 1e17 AND abs(round(TRY_CAST({x}::VARCHAR AS DECIMAL(38, 20)), 2)) < 100000000 "
+            f"THEN round(TRY_CAST({x}::VARCHAR AS DECIMAL(38, 20)), 2) END")
+
+
+def _parsed_sql(x: str) -> str:
+    return (f"timezone('UTC', CASE WHEN regexp_full_match({x}, "
+            r"'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}') "
+            f"THEN TRY_CAST(replace({x}, 'T', ' ') AS TIMESTAMP) END)")
+
+
+_COMPARED = [
+    ("transactionId", "l.transactionId", "i.transactionId"),
+    ("productId", "l.productId", "i.productId"),
+    ("productName", "l.productName", "i.productName"),
+    ("productCategory", "l.productCategory", "i.productCategory"),
+    ("productPrice", "l.productPrice", _cents_sql("i.productPrice")),
+    ("productQuantity", "l.productQuantity", "i.productQuantity"),
+    ("productBrand", "l.productBrand", "i.productBrand"),
+    ("currency", "l.currency", "i.currency"),
+    ("customerId", "l.customerId", "i.customerId"),
+    ("transactionDatetime", "l.transactionDatetime", _parsed_sql("i.transactionDate")),
+    ("paymentMethod", "l.paymentMethod", "i.paymentMethod"),
+    ("totalAmount", "l.totalAmount", _cents_sql("i.totalAmount")),
+]
+
+_DIFF_LIST = ",\n      ".join(
+    f"CASE WHEN {a} IS DISTINCT FROM {b} THEN '{name}' END" for name, a, b in _COMPARED
+)
+
+LEDGER_INDEX_DIVERGENCE_SQL = f"""
+WITH {_DECODED}, {_MERGED_LEDGER}, {_UPSERTED_INDEX},
+joined AS (
+  SELECT coalesce(l.transactionId, i.doc_id) AS transaction_id, l.transactionId IS NOT NULL AS in_ledger,
+    i.doc_id IS NOT NULL AS in_index,
+    CASE WHEN l.transactionId IS NOT NULL AND i.doc_id IS NOT NULL THEN list_filter([
+      {_DIFF_LIST}
+    ], lambda x: x IS NOT NULL) ELSE []::VARCHAR[] END AS differing_fields
+  FROM merged l FULL OUTER JOIN upserted i ON l.transactionId = i.doc_id
+)
+SELECT * FROM joined WHERE NOT in_ledger OR NOT in_index OR len(differing_fields) > 0
+"""
