@@ -1,8 +1,8 @@
 """A Parquet table written one micro-batch at a time, append-only.
 
 Rows live under ``<path>/batch_id=<n>/attempt=<a>/``. Every write of a batch is a new attempt
-and nothing is ever deleted; after the rows are written, a one-row marker (batch id, attempt)
-is appended to ``<path>/_commits``. Readers take, for each batch id, the latest committed
+and nothing is ever deleted; after the rows are written, an empty marker file named after the
+batch id and attempt is created in ``<path>/_commits`` (one file-system call, no Spark job). Readers take, for each batch id, the latest committed
 attempt only, so repeating a batch after a failure leaves the table as if it ran once, and an
 attempt that died half-way is never read. Readers can also ask for the rows written before a
 batch, which is what insert-if-absent and append-if-absent compare against.
@@ -22,11 +22,38 @@ ATTEMPT = "attempt"
 COMMITS = T.StructType([T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType())])
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    return p.getFileSystem(conf), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+def _mark_committed(spark: SparkSession, folder: str, batch_id: int, attempt: str) -> None:
+    fs, p = _fs(spark, f"{folder}/{batch_id:020d}.{attempt}")
+    fs.create(p, False).close()
+
+
+def _committed(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
+    """Latest committed attempt per batch id, from the marker file names."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    latest: dict[int, str] = {}
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith(".") or "." not in name:
+            continue
+        batch, attempt = name.split(".", 1)
+        b = int(batch)
+        if b not in latest or attempt > latest[b]:
+            latest[b] = attempt
+    return sorted(latest.items())
 
 
 class BatchTable:
@@ -38,11 +65,7 @@ class BatchTable:
         self.base = base
 
     def _commits(self, spark: SparkSession) -> DataFrame:
-        path = f"{self.path}/_commits"
-        if not path_exists(spark, path):
-            return spark.createDataFrame([], COMMITS)
-        commits = spark.read.schema(COMMITS).parquet(path)
-        return commits.groupBy(BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
+        return spark.createDataFrame(_committed(spark, f"{self.path}/_commits"), COMMITS)
 
     def _stored(self, spark: SparkSession) -> DataFrame:
         full = T.StructType(
@@ -79,5 +102,4 @@ class BatchTable:
             .partitionBy(BATCH, ATTEMPT)
             .parquet(self.path)
         )
-        marker = spark.createDataFrame([(batch_id, attempt)], COMMITS)
-        marker.coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
+        _mark_committed(spark, f"{self.path}/_commits", batch_id, attempt)
