@@ -212,3 +212,19 @@ def test_streaming_jobs_write_to_jdbc(spark):
     q = start_replay(read_topic_stream(spark, f"{folder}/topic"), replay, f"{folder}/cp-replay")
     q.awaitTermination()
     assert replay.store.read(spark).count() == 120
+
+
+def test_kafka_start_from_committed_offsets(spark):
+    import json
+
+    from txnflow.sources.topic import committed_start, kafka_starting_offsets
+
+    assert json.loads(kafka_starting_offsets("t", {1: 5, 0: 7})) == {"t": {"0": 7, "1": 5}}
+    t0 = dt.datetime(2026, 11, 2)
+    # Made-up commit log: partition 0 rewound to 3 later; partition 1 committed twice.
+    commits = spark.createDataFrame(
+        [("g", "t", 0, 9, t0), ("g", "t", 0, 3, t0 + dt.timedelta(minutes=1)), ("g", "t", 1, 4, t0),
+         ("g", "t", 1, 6, t0), ("h", "t", 0, 100, t0)],
+        "group_id string, topic string, partition int, committed_offset long, committed_at timestamp",
+    )
+    assert json.loads(committed_start(commits, "g", "t")) == {"t": {"0": 3, "1": 6}}

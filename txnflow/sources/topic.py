@@ -92,6 +92,18 @@ def recorded_ends(spark: SparkSession, topic_folder: str, record_path: str) -> D
     return spark.read.parquet(record_path)
 
 
+def kafka_starting_offsets(topic: str, offsets: dict) -> str:
+    """{partition: next offset} -> the Kafka source's ``startingOffsets`` JSON."""
+    return json.dumps({topic: {str(p): int(o) for p, o in sorted(offsets.items())}})
+
+
+def committed_start(commits: DataFrame, group: str, topic: str) -> str:
+    """``startingOffsets`` JSON resuming ``group`` from its latest commits on ``topic``
+    (one row per partition is brought to the Spark driver)."""
+    rows = latest_commits(commits, group, topic).select("partition", "committed_offset").collect()
+    return kafka_starting_offsets(topic, {r["partition"]: r["committed_offset"] for r in rows})
+
+
 def kafka_stream(
     spark: SparkSession,
     servers: str,
@@ -106,7 +118,7 @@ def kafka_stream(
     result of ``committed_offsets``). Needs the spark-sql-kafka package on the cluster.
     """
     if isinstance(starting_offsets, dict):
-        starting_offsets = json.dumps({topic: {str(p): int(o) for p, o in starting_offsets.items()}})
+        starting_offsets = kafka_starting_offsets(topic, starting_offsets)
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
@@ -165,6 +177,8 @@ __all__ = [
     "distinct_message_stream",
     "recorded_ends",
     "start_from_latest",
+    "committed_start",
+    "kafka_starting_offsets",
     "kafka_stream",
     "latest_commits",
     "partition_ends",
