@@ -285,14 +285,14 @@ def detokenized(df: DataFrame, tokenizer: str, ids: str = "token_ids", text: str
     return df.mapInArrow(partial(_detokenize, vocabulary=Vocabulary(tokenizer), ids=ids, decoded=text), _schema(df, **{text: "string"}))
 
 
-def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Per document: doc_id, n_tokens, ids_sha256 (of the decimal ids, joined by commas) and
-    decoded_sha256 (of the text that the ids give back)."""
+def encode_documents(docs: DataFrame, tokenizer: str, keep_ids: bool = False) -> DataFrame:
+    """Per document: doc_id, n_tokens, ids_sha256 (of the decimal ids, joined by commas),
+    decoded_sha256 (of the text that the ids give back) and, if asked for, token_ids."""
     coded = tokenized(docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text"), tokenizer, decoded="decoded")
     return coded.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"), *(["token_ids"] if keep_ids else []))
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
