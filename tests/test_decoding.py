@@ -215,3 +215,17 @@ def test_forward_and_publish(spark, data_dir, topic_model):
     for k, v in got:
         fields, bad = model.decode(v)
         assert not bad
+
+
+def test_only_one_json_object_is_well_formed(spark):
+    from txnflow.operators.decode import decode_messages, strict_decode
+    from txnflow.schema import FIELDS, INT_FIELDS, STRING_FIELDS, TOPIC_MESSAGE
+
+    one = json.dumps({f: "x" if f in STRING_FIELDS else 1 if f in INT_FIELDS else 1.5 for f in FIELDS})
+    # Deliberately broken values, made up for the test.
+    bad = [one + one, f"{one},{one}", one + " junk}", f"{one}],[{one}", f"{one},0],[{one}", f"{one}}},{{{one}", f"[{one}]", f"{one},", f"{one}]", ""]
+    rows = [("k", v, "t", 0, i, None) for i, v in enumerate([one, f" \n{one}\t ", *bad])]
+    raw = spark.createDataFrame(rows, TOPIC_MESSAGE)
+    assert {r.offset for r in decode_messages(raw).where("not malformed").collect()} == {0, 1}
+    reasons = {r.offset: r.reason for r in strict_decode(raw).collect()}
+    assert reasons == {i: None if i < 2 else "not_object" for i in range(len(rows))}

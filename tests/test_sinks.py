@@ -228,3 +228,13 @@ def test_kafka_start_from_committed_offsets(spark):
         "group_id string, topic string, partition int, committed_offset long, committed_at timestamp",
     )
     assert json.loads(committed_start(commits, "g", "t")) == {"t": {"0": 3, "1": 6}}
+
+
+def test_production_tables_keep_whole_text():
+    from txnflow.sinks.jdbc import jdbc_ledger, jdbc_replay_rows, jdbc_window_stores
+
+    url = "jdbc:postgresql://host/db"
+    tables = [jdbc_ledger(url).target, jdbc_replay_rows(url).target, *(s.target for s in jdbc_window_stores(url))]
+    for table in tables:
+        assert "VARCHAR" not in table.ddl and "DOUBLE," not in table.ddl
+    assert '"transactionId" TEXT NOT NULL PRIMARY KEY' in tables[0].ddl and '"total_amount" DOUBLE PRECISION' in tables[1].ddl

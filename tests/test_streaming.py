@@ -221,3 +221,26 @@ def test_batch_strict_decode_can_stop_on_first_reject(spark):
     with pytest.raises(RejectedMessageError, match="offset 1: not_object"):
         require_accepted(strict_decode(spark.createDataFrame([good, bad], TOPIC_MESSAGE)))
     assert require_accepted(strict_decode(spark.createDataFrame([good], TOPIC_MESSAGE))).count() == 1
+
+
+def test_topic_as_a_folder_of_parts(spark):
+    """Every streaming job gives the same rows for one file and for a folder of parts."""
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    parts = tempfile.mkdtemp(prefix="parts-")
+    for name in ("ledger_rows", "index_docs"):
+        os.symlink(f"{source}/{name}.parquet", f"{parts}/{name}.parquet")
+    spark.read.parquet(f"{source}/txn_messages.parquet").repartition(3).write.parquet(f"{parts}/txn_messages.parquet")
+    for job in (streams.aggregate_sales_windows, streams.ingest_transactions, streams.replay_transactions, streams.forward_ledger_rows_to_topic):
+        one, many = (job(spark, d) for d in (source, parts))
+        assert one.count() > 0
+        assert_bag(as_rows(many, sorted(one.columns)), as_rows(one, sorted(one.columns)), job.__name__)
+
+
+def test_late_first_arrivals_are_kept(spark):
+    """Partitions read one after the other: no message is taken for a copy or dropped as old."""
+    rows = [[message(f"{p}-{i}", "a", 1.0, T0 + dt.timedelta(minutes=30 * i), i, p) for i in range(12)] for p in range(3)]
+    folder = write_files(spark, [*rows, rows[0]])
+    seen = tempfile.mkdtemp(prefix="seen-")
+    stream = distinct_message_stream(read_topic_stream(spark, folder, max_files_per_trigger=1))
+    stream.writeStream.option("checkpointLocation", f"{seen}/checkpoint").trigger(availableNow=True).start(f"{seen}/out", "parquet").awaitTermination()
+    assert spark.read.parquet(f"{seen}/out").count() == 36

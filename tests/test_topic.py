@@ -35,12 +35,10 @@ def test_read_from_committed_and_lag(spark, data_dir, topic_model):
     parts = defaultdict(list)
     for m in topic_model.messages:
         parts[(m["topic"], m["partition"])].append(m["offset"])
-    groups = {(g, t) for g, t, _ in commits}
+    groups = {g for g, _, _ in commits}
     exp = []
-    for g, t in groups:
-        for (pt, p), offs in parts.items():
-            if pt != t:
-                continue
+    for g in groups:
+        for (t, p), offs in parts.items():
             c = commits.get((g, t, p))
             lag = len(offs) if c is None else sum(1 for o in offs if o >= c)
             exp.append((g, p, c, max(offs) + 1, lag))

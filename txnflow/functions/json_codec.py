@@ -38,9 +38,17 @@ _PARSE_OPTIONS = {
     "allowUnquotedControlChars": "false",
 }
 
-# The parser reads the first JSON value and ignores what follows it, so the text must also end
-# with the object's closing brace, allowing JSON white space (space, tab, line feed, return).
-ENDS_WITH_OBJECT = r"\}[ \t\n\r]*$"
+
+def is_one_value(value: Column) -> Column:
+    """Whether the text is one JSON value with nothing after it (null when it is not JSON).
+
+    ``from_json`` reads the first value and ignores the rest. As the content of an array, one
+    value makes one element, and two when another follows. A text that closes the array itself
+    gives the same count in both cases, so it cannot pass.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]")))
+    return (alone == 1) & (followed == 2)
 
 
 def parse_value(value: Column) -> Column:
@@ -58,7 +66,7 @@ def malformed_flag(value: Column, parsed: Column) -> Column:
     """True when the value is not one JSON object or a field has a type the record forbids."""
     bad = (
         value.isNull()
-        | ~value.rlike(ENDS_WITH_OBJECT)
+        | ~is_one_value(value)
         | parsed.isNull()
         | parsed[_CORRUPT].isNotNull()
     )

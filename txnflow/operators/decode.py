@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnflow.functions.json_codec import ENDS_WITH_OBJECT, malformed_flag, parse_value, present_keys
+from txnflow.functions.json_codec import is_one_value, malformed_flag, parse_value, present_keys
 from txnflow.functions.timefmt import parse_event_time
 from txnflow.schema import FIELDS, MESSAGE_ID, STRING_FIELDS
 
@@ -94,7 +94,7 @@ def strict_decode(raw: DataFrame, keep: tuple[str, ...] = ("key", "msg_ts")) ->
     d = decode_rows(distinct_messages(raw), list(keep), with_keys=True)
     required = F.array(*[F.lit(f) for f in FIELDS])
     missing = F.size(F.array_except(required, F.coalesce(F.col("_keys"), F.array()))) > 0
-    not_object = F.col("_keys").isNull() | ~F.col("_value").rlike(ENDS_WITH_OBJECT)
+    not_object = F.col("_keys").isNull() | ~F.coalesce(is_one_value(F.col("_value")), F.lit(False))
     reason = (
         F.when(F.col("_value").isNull(), F.lit("null_value"))
         .when(not_object, F.lit("not_object"))

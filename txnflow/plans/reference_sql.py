@@ -91,11 +91,11 @@ CONSUMER_LAG_BY_PARTITION_SQL = f"""
 WITH {_LATEST_COMMITS},
 msg AS (SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset" FROM txn_messages),
 parts AS (SELECT topic, partition, max("offset") + 1 AS end_offset FROM msg GROUP BY ALL),
-groups AS (SELECT DISTINCT group_id, topic FROM group_offsets)
+groups AS (SELECT DISTINCT group_id FROM group_offsets)
 SELECT g.group_id, p.partition, c.committed_offset, p.end_offset,
   (SELECT count(*) FROM msg m WHERE m.topic = p.topic AND m.partition = p.partition
      AND (c.committed_offset IS NULL OR m."offset" >= c.committed_offset)) AS lag
-FROM groups g JOIN parts p ON p.topic = g.topic
+FROM groups g CROSS JOIN parts p
 LEFT JOIN commits c ON c.group_id = g.group_id AND c.topic = p.topic AND c.partition = p.partition
 """
 

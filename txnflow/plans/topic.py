@@ -36,40 +36,29 @@ def read_topic_from_committed(
 def consumer_lag_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Committed offset, partition end and unread messages per consumer group and partition.
 
-    Groups are those with commits on the topic; each is paired with every partition of that
-    topic through an equi-join on the topic name (both sides are small dimension tables:
-    consumer groups and topic partitions). Lag counts the distinct messages at or after the
-    committed offset, so offsets missing from a partition do not count.
+    Every group is paired with every partition. Each message is handled once, whatever the
+    number of groups: it is placed between the sorted offsets that groups committed in its
+    partition. Counts per interval, added up from the end, are what each commit leaves unread.
     """
-    msgs = distinct_messages(messages(spark, data_dir)).select("topic", "partition", "offset")
+    key = ["topic", "partition"]
     offsets = table(spark, data_dir, "group_offsets")
-    groups = offsets.select("group_id", "topic").distinct()
-    parts = msgs.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    commits = offsets.groupBy("group_id", "topic", "partition").agg(
-        F.max_by(
-            F.col("committed_offset"), F.struct(F.col("committed_at"), F.col("committed_offset"))
-        ).alias("committed_offset")
+    commits = offsets.groupBy("group_id", *key).agg(
+        F.max_by("committed_offset", F.struct("committed_at", "committed_offset")).alias("committed_offset")
     )
-    grid = F.broadcast(groups).join(parts, "topic").join(
-        commits, ["group_id", "topic", "partition"], "left"
+    cuts = commits.groupBy(*key).agg(F.collect_set("committed_offset").alias("cuts"))
+    msgs = distinct_messages(messages(spark, data_dir).select(*key, "offset")).join(cuts, key, "left")
+    below = F.array_max(F.filter("cuts", lambda c: c <= F.col("offset")))
+    counts = msgs.groupBy(*key, below.alias("cut")).agg(
+        F.count("*").alias("messages"), (F.max("offset") + 1).alias("end_offset")
     )
-    # Per partition: how many distinct messages sit at or after each group's offset.
-    unread = (
-        msgs.join(F.broadcast(commits), ["topic", "partition"], "inner")
-        .filter(F.col("offset") >= F.col("committed_offset"))
-        .groupBy("group_id", "topic", "partition")
-        .agg(F.count("*").alias("_unread"))
-    )
-    totals = msgs.groupBy("topic", "partition").agg(F.count("*").alias("_all"))
-    out = grid.join(unread, ["group_id", "topic", "partition"], "left").join(
-        totals, ["topic", "partition"], "left"
-    )
-    lag = F.when(F.col("committed_offset").isNull(), F.col("_all")).otherwise(
-        F.coalesce(F.col("_unread"), F.lit(0))
-    )
-    return out.select(
-        "group_id", "partition", "committed_offset", "end_offset", lag.cast("long").alias("lag")
+    parts = counts.groupBy(*key).agg(
+        F.max("end_offset").alias("end_offset"),
+        F.collect_list(F.struct("cut", "messages")).alias("intervals"),
     )
+    pairs = offsets.select("group_id").distinct().crossJoin(parts).join(commits, ["group_id", *key], "left")
+    unread = F.filter("intervals", lambda i: F.col("committed_offset").isNull() | (i["cut"] >= F.col("committed_offset")))
+    lag = F.aggregate(unread, F.lit(0).cast("long"), lambda n, i: n + i["messages"])
+    return pairs.select("group_id", "partition", "committed_offset", "end_offset", lag.alias("lag"))
 
 
 def offset_gap_report(spark: SparkSession, data_dir: str, block: int = 1 << 20) -> DataFrame:

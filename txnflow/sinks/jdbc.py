@@ -16,22 +16,22 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 LEDGER_DDL = (
-    '"transactionId" VARCHAR(256) NOT NULL PRIMARY KEY, "productId" VARCHAR(256), '
-    '"productName" VARCHAR(256), "productCategory" VARCHAR(256), "productPrice" DECIMAL(10,2), '
-    '"productQuantity" INT, "productBrand" VARCHAR(256), "currency" VARCHAR(256), '
-    '"customerId" VARCHAR(1024), "transactionDatetime" TIMESTAMP, "paymentMethod" VARCHAR(256), '
+    '"transactionId" TEXT NOT NULL PRIMARY KEY, "productId" TEXT, '
+    '"productName" TEXT, "productCategory" TEXT, "productPrice" DECIMAL(10,2), '
+    '"productQuantity" INT, "productBrand" TEXT, "currency" TEXT, '
+    '"customerId" TEXT, "transactionDatetime" TIMESTAMP, "paymentMethod" TEXT, '
     '"totalAmount" DECIMAL(10,2)'
 )
 ORDER_BY_PRODUCT_DDL = (
-    '"event_hour" TIMESTAMP, "productCategory" VARCHAR(256), "num_orders" BIGINT, '
+    '"event_hour" TIMESTAMP, "productCategory" TEXT, "num_orders" BIGINT, '
     '"total_amount" DECIMAL(18,2)'
 )
 ORDER_BY_WINDOW_DDL = '"event_hour" TIMESTAMP, "num_orders" BIGINT, "total_amount" DECIMAL(18,2)'
 TRANSACTIONS_DDL = (
-    '"transaction_id" VARCHAR(256), "product_id" VARCHAR(256), "product_name" VARCHAR(256), '
-    '"product_category" VARCHAR(256), "product_price" DOUBLE, "product_quantity" INT, '
-    '"product_brand" VARCHAR(256), "currency" VARCHAR(256), "customer_id" VARCHAR(1024), '
-    '"transaction_date" TIMESTAMP, "payment_method" VARCHAR(256), "total_amount" DOUBLE'
+    '"transaction_id" TEXT, "product_id" TEXT, "product_name" TEXT, '
+    '"product_category" TEXT, "product_price" DOUBLE PRECISION, "product_quantity" INT, '
+    '"product_brand" TEXT, "currency" TEXT, "customer_id" TEXT, '
+    '"transaction_date" TIMESTAMP, "payment_method" TEXT, "total_amount" DOUBLE PRECISION'
 )
 
 
@@ -45,6 +45,11 @@ class JdbcTable:
     properties: dict = field(default_factory=dict)
     batchsize: int = 200
 
+    def __post_init__(self):
+        # Derby cannot compare its unlimited text type; this is its longest other one.
+        if self.url.startswith("jdbc:derby:"):
+            self.ddl = self.ddl.replace(" TEXT", " VARCHAR(32672)")
+
     def _props(self, spark: SparkSession):
         jprops = spark.sparkContext._jvm.java.util.Properties()
         for k, v in self.properties.items():
@@ -91,6 +96,11 @@ class JdbcTable:
         opts = dict(self.properties, batchsize=str(self.batchsize))
         rows.write.jdbc(self.url, name, mode="errorifexists", properties=opts)
 
+    def drop_stage(self, spark: SparkSession, name: str) -> None:
+        """Drop the stage table of a failed attempt, if the attempt got as far as creating it."""
+        if self.exists(spark, name):
+            self.execute(spark, [f"DROP TABLE {name}"])
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.jdbc(self.url, self.quoted, properties=self.properties)
 
@@ -151,6 +161,7 @@ def insert_missing_keys(spark: SparkSession, target: JdbcTable, rows: DataFrame,
             target.execute(spark, statements(stage))
             return
         except Exception:
+            target.drop_stage(spark, stage)
             if attempt == retries:
                 raise
             time.sleep(wait_seconds)
@@ -189,6 +200,7 @@ def insert_new_messages(spark: SparkSession, target: JdbcTable, rows: DataFrame,
             target.execute(spark, statements(stage))
             return
         except Exception:
+            target.drop_stage(spark, stage)
             if attempt == retries:
                 raise
             time.sleep(wait_seconds)

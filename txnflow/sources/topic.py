@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.operators.decode import distinct_messages
-from txnflow.schema import TOPIC_MESSAGE
+from txnflow.schema import MESSAGE_ID, TOPIC_MESSAGE
 from txnflow.sources.tables import read_table
 
 RAW_COLUMNS = ["key", "value", "partition", "offset", "msg_ts"]
@@ -45,7 +45,7 @@ def read_topic_earliest(spark: SparkSession, data_dir: str, name: str = "txn_mes
 def read_topic_stream(
     spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The topic export folder as a stream: files are read in the order they arrive.
+    """The topic export, a folder or one file, as a stream: files are read in the order they arrive.
 
     Each file holds a slice of the topic; a job restarted from its checkpoint reads only files
     it has not seen. This stands in for the Kafka source where no broker is reachable.
@@ -56,15 +56,14 @@ def read_topic_stream(
     return reader.parquet(folder)
 
 
-def distinct_message_stream(stream: DataFrame, within: str = "1 hour") -> DataFrame:
+def distinct_message_stream(stream: DataFrame) -> DataFrame:
     """Drop copies of a message (same topic, partition, offset) from a topic export stream.
 
-    Copies carry the same broker time, so state is kept only for ``within`` of broker time
-    (``dropDuplicatesWithinWatermark``). A live Kafka topic has no copies and needs no call.
+    The ids of all messages read so far are kept as state, so a copy is dropped and a first
+    arrival is kept however late either comes. An export ends, and so does its state. A live
+    Kafka topic has no copies and needs no call.
     """
-    return stream.withWatermark("msg_ts", within).dropDuplicatesWithinWatermark(
-        ["topic", "partition", "offset"]
-    )
+    return stream.dropDuplicates(MESSAGE_ID)
 
 
 def start_from_latest(stream: DataFrame, ends: DataFrame) -> DataFrame:
@@ -158,10 +157,11 @@ def read_from_committed(messages: DataFrame, group_offsets: DataFrame, group: st
     Commits for other topics or for partitions the topic does not have are ignored. The commit
     table holds one row per partition and topic, so it is broadcast.
     """
-    msgs = distinct_messages(messages)
     start = latest_commits(group_offsets, group)
-    joined = msgs.join(F.broadcast(start), ["topic", "partition"], "inner")
-    return joined.filter(F.col("offset") >= F.col("committed_offset")).select(*RAW_COLUMNS)
+    unread = messages.join(F.broadcast(start), ["topic", "partition"], "inner").filter(
+        F.col("offset") >= F.col("committed_offset")
+    )
+    return distinct_messages(unread).select(*RAW_COLUMNS)
 
 
 def partition_ends(messages: DataFrame) -> DataFrame:
