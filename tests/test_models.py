@@ -32,6 +32,9 @@ def test_forecast(spark):
         a[0] += w * n
         a[1] += w * (s or 0.0)
     nxt = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
+    for cat in {cat for _, cat in acc}:
+        for k in range(288):
+            acc[(dt.timedelta(minutes=5 * k), cat)]
     exp = [(nxt + slot, cat, a[0] / w_total, a[1] / w_total, len(days)) for (slot, cat), a in acc.items()]
     assert_keyed(as_rows(models.forecast_window_orders(spark, d)), exp, 2, "forecast")
 
@@ -72,6 +75,6 @@ def test_segments_are_a_kmeans_fixed_point(spark):
     seg = np.array([r[4] for r in rows])
     centres = np.array([x[seg == s].mean(axis=0) for s in sorted(set(seg))])
     nearest = np.argmin(((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)
-    assert (nearest == seg).mean() >= 0.99
+    assert (nearest == seg).all()
     revenue = [np.mean([r[2] for r in rows if r[4] == s]) for s in sorted(set(seg))]
     assert revenue == sorted(revenue, reverse=True)

@@ -1,8 +1,10 @@
 """Physical-plan checks: JVM-only expressions, pruned scans, and the flagship's shuffles."""
 
+import bisect
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from txnflow.plans import decoding, models, sales, stores, topic, watermark
 
@@ -49,3 +51,22 @@ def test_ledger_scan_pushes_id_filter(spark, small):
     df = stores.merge_ledger(spark, small)
     text = _formatted(spark, df)
     assert "PushedFilters: [IsNotNull(transactionId)]" in text
+
+
+@pytest.mark.parametrize("job", [
+    sales.customer_order_totals, sales.daily_sales_by_category, decoding.key_mismatch_report,
+    decoding.reject_reason_counts, decoding.parse_transaction_time, topic.topic_throughput_by_hour,
+    topic.arrival_delay_percentiles, topic.out_of_order_rows_by_partition,
+])
+def test_raw_text_is_not_shuffled(spark, small, job):
+    assert "first(value" not in _plan(job(spark, small)).replace("first(_value", "first(value")
+
+
+def test_plan_size_does_not_grow_with_arrival_ranges(spark):
+    from txnflow.operators.ordering import with_key_range_bucket
+
+    df = spark.range(20_000).select("id", (F.col("id") % 7).cast("int").alias("part"))
+    bounds = [(i * 2, 3) for i in range(1, 8_000)]
+    got = with_key_range_bucket(df, ["id", "part"], bounds, "b")
+    assert len(_plan(got)) < 50 * len(bounds)
+    assert all(r.b == bisect.bisect_right(bounds, (r.id, r.part)) for r in got.collect())

@@ -244,3 +244,12 @@ def test_late_first_arrivals_are_kept(spark):
     stream = distinct_message_stream(read_topic_stream(spark, folder, max_files_per_trigger=1))
     stream.writeStream.option("checkpointLocation", f"{seen}/checkpoint").trigger(availableNow=True).start(f"{seen}/out", "parquet").awaitTermination()
     assert spark.read.parquet(f"{seen}/out").count() == 36
+
+
+def test_start_at_latest_reads_nothing_that_was_there_before(spark):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    before = spark.read.parquet(f"{d}/ledger_rows.parquet").count()
+    assert streams.ingest_transactions(spark, d, start="latest").count() == before
+    assert streams.aggregate_sales_windows(spark, d, start="latest").count() == 0
+    with pytest.raises(ValueError):
+        streams.ingest_transactions(spark, d, start="newest")

@@ -2,10 +2,9 @@
 
 A topic export can hold the same message more than once (same topic, partition and offset);
 such rows are copies and count once. Producer retries sit at other offsets and are separate
-messages. Jobs that output one row per message remove copies first and decode after the
-shuffle, so decoding runs at full parallelism whatever the file layout. Jobs that only
-aggregate skip that shuffle of raw text: they decode in the scan and fold copies away in a
-first aggregation keyed by message id (see ``operators.windows.window_totals``).
+messages. Values are decoded in the scan and copies are removed afterwards, so only the fields
+that a job uses are shuffled, not the raw text. Window totals fold copies away in a first
+aggregation keyed by message id instead (see ``operators.windows.window_totals``).
 """
 
 from __future__ import annotations
@@ -59,7 +58,7 @@ def decode_messages(raw: DataFrame, keep: tuple[str, ...] = ("key", "msg_ts")) -
     be numbers, quantity an integer that fits 32 bits, the other nine fields strings. Keys match
     exactly (case-sensitive); absent keys and JSON nulls give null; extra keys are ignored.
     """
-    return decode_rows(distinct_messages(raw), list(keep), with_keys=False)
+    return distinct_messages(decode_rows(raw, list(keep), with_keys=False))
 
 
 def well_formed(
@@ -67,22 +66,23 @@ def well_formed(
 ) -> DataFrame:
     """Well-formed messages with their decoded fields.
 
-    With ``distinct=False`` copies of a message are kept (and the raw text is not shuffled);
-    the caller must fold them away, for example by aggregating per message id first.
+    With ``distinct=False`` copies of a message are kept; the caller must fold them away, for
+    example by aggregating per message id first.
     """
-    d = decode_messages(raw, keep) if distinct else decode_rows(raw, list(keep), with_keys=False)
-    return d.filter(~F.col("malformed")).drop("malformed")
+    d = decode_rows(raw, list(keep), with_keys=False).filter(~F.col("malformed")).drop("malformed")
+    return distinct_messages(d) if distinct else d
 
 
 def kept_messages(
     raw: DataFrame, keep: tuple[str, ...] = ("key", "msg_ts"), distinct: bool = True
 ) -> DataFrame:
     """Well-formed messages whose transactionDate parses; adds ``event_time`` (UTC)."""
-    return (
-        well_formed(raw, keep, distinct)
+    k = (
+        well_formed(raw, keep, distinct=False)
         .withColumn("event_time", parse_event_time(F.col("transactionDate")))
         .filter(F.col("event_time").isNotNull())
     )
+    return distinct_messages(k) if distinct else k
 
 
 def strict_decode(raw: DataFrame, keep: tuple[str, ...] = ("key", "msg_ts")) -> DataFrame:
@@ -91,7 +91,7 @@ def strict_decode(raw: DataFrame, keep: tuple[str, ...] = ("key", "msg_ts")) ->
     The reason is the first that applies: null_value, not_object, missing_key (one of the 12
     keys absent as an exact key; an explicit JSON null is fine), wrong_type.
     """
-    d = decode_rows(distinct_messages(raw), list(keep), with_keys=True)
+    d = decode_rows(raw, list(keep), with_keys=True)
     required = F.array(*[F.lit(f) for f in FIELDS])
     missing = F.size(F.array_except(required, F.coalesce(F.col("_keys"), F.array()))) > 0
     not_object = F.col("_keys").isNull() | ~F.coalesce(is_one_value(F.col("_value")), F.lit(False))
@@ -101,7 +101,7 @@ def strict_decode(raw: DataFrame, keep: tuple[str, ...] = ("key", "msg_ts")) ->
         .when(missing, F.lit("missing_key"))
         .when(F.col("malformed"), F.lit("wrong_type"))
     )
-    return d.withColumn("reason", reason).withColumnRenamed("_value", "value").drop("_keys")
+    return distinct_messages(d.withColumn("reason", reason).withColumnRenamed("_value", "value").drop("_keys"))
 
 
 class RejectedMessageError(RuntimeError):

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnflow.operators.decode import decode_messages, kept_messages, strict_decode, well_formed
-from txnflow.session import use_utc
+from txnflow.session import use_utc, work_dir
 from txnflow.sources.tables import read_table
-from txnflow.sources.topic import read_topic, spread
+from txnflow.sources.topic import read_topic
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,11 +24,9 @@ def formed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kept(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
-    """Kept messages; without ``distinct`` copies stay and the input is spread before decoding
-    (aggregations fold copies per message id instead of shuffling the raw text)."""
-    if distinct:
-        return kept_messages(messages(spark, data_dir))
-    return kept_messages(spread(messages(spark, data_dir)), distinct=False)
+    """Kept messages; without ``distinct`` copies stay, for aggregations that fold them per
+    message id."""
+    return kept_messages(messages(spark, data_dir), distinct=distinct)
 
 
 def strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +36,10 @@ def strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, data_dir, name)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back, for results used several times."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

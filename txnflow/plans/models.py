@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnflow.operators.windows import MICROS, window_totals
-from txnflow.plans._inputs import kept
+from txnflow.plans._inputs import kept, stored
 from txnflow.plans.sales import customer_order_totals
 
 SLOT_SECONDS = 300
 DAY_SECONDS = 86400
+NO_LIMIT = 2**31 - 1
+STANDSTILL = 1e-12  # sums of doubles differ by less when Spark adds them in another order
 
 
 def forecast_window_orders(
@@ -29,10 +31,10 @@ def forecast_window_orders(
 
     The forecast for a category and time of day is the weighted mean of that slot over the past
     days that hold any message, a day ``a`` days before the last one weighing ``decay ** a``; a
-    slot without orders on a day counts as zero. The next day is the day after the last event.
+    slot without orders on a day counts as zero. The next day is the day after the last event,
+    and every category gets all of its windows.
     """
-    # One row per window and category: small and reused three times below, so cached.
-    totals = window_totals(kept(spark, data_dir, False), ["productCategory"], seconds, per_message=True).cache()
+    totals = stored(window_totals(kept(spark, data_dir, False), ["productCategory"], seconds, per_message=True), "window-totals")
     us = F.unix_micros("event_hour")
     day = F.floor(us / F.lit(DAY_SECONDS * MICROS))
     slot = F.pmod(us, F.lit(DAY_SECONDS * MICROS))
@@ -47,9 +49,15 @@ def forecast_window_orders(
     weights = days.select(F.sum(F.pow(F.lit(decay), F.lit(last) - F.col("_day"))).alias("w"), F.count("*").alias("n"))
     w_total, n_days = weights.collect()[0]
     weight = F.pow(F.lit(decay), F.lit(last) - F.col("_day"))
-    per_slot = t.groupBy("productCategory", "_slot").agg(
-        (F.sum(weight * F.col("num_orders")) / F.lit(w_total)).alias("forecast_orders"),
-        (F.sum(weight * F.coalesce(F.col("total_amount"), F.lit(0.0))) / F.lit(w_total)).alias("forecast_revenue"),
+    slots = F.sequence(*[F.lit(s * MICROS).cast("long") for s in (0, DAY_SECONDS - 1, seconds)])
+    idle = t.select("productCategory").distinct().select(
+        "productCategory", F.explode(slots).alias("_slot"), F.lit(0.0).alias("_n"), F.lit(0.0).alias("_amount")
+    )
+    amount = F.coalesce(F.col("total_amount"), F.lit(0.0))
+    weighted = t.select("productCategory", "_slot", (weight * F.col("num_orders")).alias("_n"), (weight * amount).alias("_amount"))
+    per_slot = weighted.unionByName(idle).groupBy("productCategory", "_slot").agg(
+        (F.sum("_n") / F.lit(w_total)).alias("forecast_orders"),
+        (F.sum("_amount") / F.lit(w_total)).alias("forecast_revenue"),
     )
     next_day_us = (last + 1) * DAY_SECONDS * MICROS
     return per_slot.select(
@@ -126,24 +134,23 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_spend_segments(
-    spark: SparkSession, data_dir: str, k: int = 4, seed: int = 7, max_iter: int = 50, tol: float = 1e-6
+    spark: SparkSession, data_dir: str, k: int = 4, seed: int = 7
 ) -> DataFrame:
     """Segment customers by spend, frequency and recency with k-means.
 
     Features are log(1 + revenue), log(1 + orders) and recency in days, scaled to unit variance.
     Spark ML's k-means refines the centres iteratively (each pass one distributed aggregation)
-    until they move less than ``tol`` or ``max_iter`` passes run. Segments are numbered by mean
-    revenue, 0 the highest.
+    until they stand still, so that no customer changes segment any more. Segments are numbered
+    by mean revenue, 0 the highest.
     """
-    # One row per customer; the scaler and every k-means pass read it, so it is cached.
-    f = customer_features(spark, data_dir).cache()
+    f = stored(customer_features(spark, data_dir), "customer-features")
     f = f.withColumn("_lr", F.log1p("revenue")).withColumn("_lo", F.log1p("orders"))
     vec = VectorAssembler(inputCols=["_lr", "_lo", "recency_days"], outputCol="_raw").transform(f)
     scaled = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(vec).transform(vec)
     n = scaled.count()
     if n == 0:
         return f.select("customerId", "orders", "revenue", "recency_days", F.lit(0).alias("segment"))
-    model = KMeans(k=min(k, n), seed=seed, maxIter=max_iter, tol=tol, featuresCol="_features",
+    model = KMeans(k=min(k, n), seed=seed, maxIter=NO_LIMIT, tol=STANDSTILL, featuresCol="_features",
                    predictionCol="_cluster").fit(scaled)
     out = model.transform(scaled)
     # k rows: relabel clusters by mean revenue.

@@ -95,11 +95,12 @@ def offset_gap_report(spark: SparkSession, data_dir: str, block: int = 1 << 20)
 
 def topic_throughput_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, null values and value bytes (UTF-8) per partition and hour of broker time."""
-    msgs = distinct_messages(messages(spark, data_dir))
+    size = F.octet_length("value").alias("size")
+    msgs = distinct_messages(messages(spark, data_dir).select("topic", "partition", "offset", "msg_ts", size))
     return msgs.groupBy("partition", window_start(F.col("msg_ts"), 3600).alias("hour")).agg(
         F.count("*").alias("messages"),
-        F.count_if(F.col("value").isNull()).alias("null_values"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("value_bytes"),
+        F.count_if(F.col("size").isNull()).alias("null_values"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("value_bytes"),
     )
 
 

@@ -25,18 +25,6 @@ def read_topic(spark: SparkSession, data_dir: str, name: str = "txn_messages") -
     return read_table(spark, data_dir, name)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the files give fewer splits than there are cores.
-
-    A topic export written as one large row group is read by one task; decoding it there would
-    run on one core. Large inputs have many splits and pass through unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_topic_earliest(spark: SparkSession, data_dir: str, name: str = "txn_messages") -> DataFrame:
     """Every message once, from the earliest offset, as raw key and value text."""
     return distinct_messages(read_topic(spark, data_dir, name)).select(*RAW_COLUMNS)
