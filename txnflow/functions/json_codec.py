@@ -56,6 +56,15 @@ def parse_value(value: Column) -> Column:
     return F.from_json(value, _PARSE_SCHEMA, _PARSE_OPTIONS)
 
 
+def parse_objects(value: Column) -> Column:
+    """The objects of a JSON array, or the one object that the text is, each as a map from key to
+    variant; null when the text is neither."""
+    options = {k: v for k, v in _PARSE_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
+    alone = F.from_json(value, "map<string,variant>", options)
+    listed = F.from_json(value, "array<map<string,variant>>", options)
+    return F.when(F.json_array_length(value).isNotNull(), listed).when(alone.isNotNull(), F.array(alone))
+
+
 def _text_ok(v: Column) -> Column:
     """A text field is acceptable when absent, JSON null, or a JSON string."""
     kind = F.schema_of_variant(v)

@@ -41,6 +41,16 @@ def money_overflow(price: str = "productPrice", total: str = "totalAmount") -> C
     return (p.isNotNull() & to_cents(p).isNull()) | (t.isNotNull() & to_cents(t).isNull())
 
 
+def ingest_reject_reason() -> Column:
+    """Why the ingest job sets a decoded message aside: malformed, null_id or overflow; null when
+    it takes the message."""
+    return (
+        F.when(F.col("malformed"), F.lit("malformed"))
+        .when(F.col("transactionId").isNull(), F.lit("null_id"))
+        .when(money_overflow(), F.lit("overflow"))
+    )
+
+
 def ledger_candidates(formed: DataFrame) -> DataFrame:
     """Well-formed messages with an id and amounts that fit, in ledger layout plus arrival keys."""
     c = formed.filter(F.col("transactionId").isNotNull() & ~money_overflow())

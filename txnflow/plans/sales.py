@@ -57,19 +57,21 @@ def daily_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def backfill_category_windows(spark: SparkSession, data_dir: str, seconds: int = 300) -> DataFrame:
-    """Orders and revenue per 5-minute window and category from the old snake-case table.
-
-    Exact repeated rows were written once per delivery, so they count once.
-    """
+def history_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of the old snake-case table. Exact repeated rows were written once per delivery, so
+    they count once."""
     h = table(spark, data_dir, "txn_history").filter(F.col("transaction_date").isNotNull()).distinct()
-    h = h.select(
+    return h.select(
         F.col("transaction_date").alias("event_time"),
         F.col("product_category").alias("productCategory"),
         F.col("transaction_id").alias("transactionId"),
         F.col("total_amount").alias("totalAmount"),
     )
-    return window_totals(h, ["productCategory"], seconds)
+
+
+def backfill_category_windows(spark: SparkSession, data_dir: str, seconds: int = 300) -> DataFrame:
+    """Orders and revenue per 5-minute window and category from the old snake-case table."""
+    return window_totals(history_sales(spark, data_dir), ["productCategory"], seconds)
 
 
 def append_backfill_to_category_sink(spark: SparkSession, data_dir: str, seconds: int = 300) -> DataFrame:

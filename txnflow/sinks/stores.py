@@ -36,6 +36,12 @@ QUARANTINE = T.StructType(
     ]
 )
 
+# Messages published again, with the place of the message each one stands for.
+PUBLISHED = T.StructType(
+    [T.StructField("key", T.StringType()), T.StructField("value", T.StringType()),
+     T.StructField("_partition", T.IntegerType()), T.StructField("_offset", T.LongType())]
+)
+
 REPLAY = T.StructType(
     [*SNAKE.fields, T.StructField("_partition", T.IntegerType()), T.StructField("_offset", T.LongType())]
 )

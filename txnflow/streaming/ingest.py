@@ -11,9 +11,9 @@ from txnflow.operators.decode import decode_messages
 from txnflow.operators.stores import (
     decode_documents,
     first_per_id,
+    ingest_reject_reason,
     last_per_id,
     ledger_candidates,
-    money_overflow,
 )
 from txnflow.schema import FIELDS, LEDGER_COLUMNS
 from txnflow.sinks.batch_table import BatchTable
@@ -59,15 +59,10 @@ class IngestJob:
                 columns=[*FIELDS, "msg_ts", "partition", "offset"],
             )
             self.index.upsert(spark, last.withColumn("doc_id", F.col("transactionId")), batch_id)
-            reason = (
-                F.when(F.col("malformed"), F.lit("malformed"))
-                .when(F.col("transactionId").isNull(), F.lit("null_id"))
-                .when(money_overflow(), F.lit("overflow"))
-            )
             raw = batch.dropDuplicates(["topic", "partition", "offset"]).select(
                 "topic", "partition", "offset", "key", "value"
             )
-            bad = decoded.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+            bad = decoded.withColumn("reason", ingest_reject_reason()).filter(F.col("reason").isNotNull())
             bad = bad.select("topic", "partition", "offset", "reason").join(
                 raw, ["topic", "partition", "offset"]
             )
