@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from txnflow.sources.tables import read_table
 
-CHUNK_BYTES = 4_000_000  # text that is split into words at a time
-KEPT_WORDS = 1_000_000  # encoded words that a Python worker remembers, about 150 MB
+CHUNK_BYTES = 1_000_000  # text that is split into words at a time
+KEPT_WORDS = 600_000  # encoded words that a Python worker remembers, about 90 MB
 
 NEVER = np.iinfo("i4").max
 LETTER, NUMBER, SPACE, OTHER = range(4)
@@ -186,8 +186,8 @@ class Vocabulary:
 class WordEncoder:
     """Encodes texts word by word and remembers words. ``encode_words`` encodes new ones."""
 
-    def __init__(self, special: dict[str, int], encode_words):
-        self.special, self.encode_words = special, encode_words
+    def __init__(self, special: dict[str, int], encode_words, kept_words: int):
+        self.special, self.encode_words, self.kept_words = special, encode_words, kept_words
         self._forget()
 
     def _forget(self) -> None:
@@ -198,7 +198,7 @@ class WordEncoder:
         """Ids of all texts in a row, and where each text's begin (with the end)."""
         words, first = split_words(texts, self.special)
         found = words.dictionary.to_pylist()
-        if len(self.slots) + len(found) > KEPT_WORDS:
+        if len(self.slots) + len(found) > self.kept_words:
             self._forget()
         slots = np.fromiter((self.slots.get(w, -1) for w in found), "i8", len(found))
         new = np.flatnonzero(slots < 0)
@@ -226,31 +226,31 @@ class WordEncoder:
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
-def remembered(key: str, special: dict[str, int], encode_words) -> WordEncoder:
+def remembered(key: str, special: dict[str, int], encode_words, kept_words: int) -> WordEncoder:
     """The encoder that earlier tasks of this Python worker left, with the words it knows."""
     if key not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[key] = WordEncoder(special, encode_words)
+        _ENCODERS[key] = WordEncoder(special, encode_words, kept_words)
     return _ENCODERS[key]
 
 
-def chunks(texts: pa.Array) -> Iterator[list[str]]:
-    """The texts, nulls as empty ones, in lists of about ``CHUNK_BYTES``."""
+def chunks(texts: pa.Array, chunk_size: int) -> Iterator[list[str]]:
+    """The texts, nulls as empty ones, in lists of about ``chunk_size`` characters."""
     held, size = [], 0
     for text in texts:
         held.append(text.as_py() or "")
         size += len(held[-1])
-        if size >= CHUNK_BYTES:
+        if size >= chunk_size:
             yield held
             held, size = [], 0
     yield held
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, text: str, ids: str, decoded: str | None) -> Iterator[pa.RecordBatch]:
-    encoder = remembered(vocabulary.digest, vocabulary.special, vocabulary.encode_words)
+    encoder = remembered(vocabulary.digest, vocabulary.special, vocabulary.encode_words, KEPT_WORDS)
     for batch in batches:
         row = 0
-        for texts in chunks(batch[text]):
+        for texts in chunks(batch[text], CHUNK_BYTES):
             values, offsets = encoder.encode(texts)
             part = batch.slice(row, len(texts))
             row += len(texts)
