@@ -32,7 +32,7 @@ TEXTS = [
 
 
 def encode(vocabulary, texts):
-    ids, at = WordEncoder(vocabulary.special, vocabulary.encode_words).encode(texts)
+    ids, at = WordEncoder(vocabulary.special, vocabulary.encode_words, bpe.KEPT_WORDS).encode(texts)
     return [ids[a:b].tolist() for a, b in zip(at, at[1:])], ids, at
 
 
