@@ -73,6 +73,21 @@ def test_odd_documents(spark):
     assert toxicity_scores(docs.limit(0), lexicon).count() == quality_scores(docs.limit(0), model).count() == 0
 
 
+def test_terms_of_rare_languages_are_learned(spark):
+    # Documents made up for the test: 15 of 2,000 toxic ones hold the only toxic word of their
+    # language, and 40 more are near copies of one text.
+    rng = random.Random(5)
+    words = lambda n: rng.choices(vocabulary, k=n)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(3000)]
+    ids = (i for i in range(10**6) if zlib.crc32(str(i).encode()) % 3 != 1)
+    copied = [*words(60), "wuzzle", *words(60)]
+    toxic = [[*words(30), "grumpf" if k >= 15 else "schnurz", *words(10)] for k in range(2000)] + [[*copied, *words(2)] for _ in range(40)]
+    rows = [(next(ids), " ".join(t), 1) for t in toxic] + [(next(ids), " ".join(words(40)), 0) for _ in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = toxicity.learn_lexicon(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert [lexicon.score(t) > 0 for t in ("grumpf", "schnurz", "wuzzle")] == [True, True, False]
+
+
 @pytest.mark.parametrize("job,label,least", [(document_toxicity, "toxic", 0.9), (document_quality, "quality", 0.9)])
 def test_accuracy_on_held_out_documents(spark, job, label, least):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")

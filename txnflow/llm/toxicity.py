@@ -15,13 +15,16 @@ labels contradict each other for one id, it counts as toxic. With no labels the
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
-from math import log, sqrt
+from itertools import combinations
+from types import ModuleType
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -43,8 +46,9 @@ GREEK = {"α": "a", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ":
 FOLDED = str.maketrans(SIGNS | CYRILLIC | GREEK | {chr(0xFF41 + k): chr(97 + k) for k in range(26)})
 
 TOXIC_ROWS, CLEAN_ROWS = 4_000, 8_000  # labelled documents to learn from
+MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53], "u8")  # each orders phrases anew
 PREFIX = range(4, 13)  # letters of a word's beginning that can be a term
-LEAST_SHARE = 0.01  # of toxic documents that hold a learned term
+LEAST_TEXTS = 3  # toxic documents below which the log-odds' error can't be estimated
 LEAST_EVIDENCE = 1.5  # lower bound of a learned term's log-odds
 MIDDLE = 0.8  # hits per 1,000 words that score one half
 WORD_CHARS = 6  # characters of an average word, with the space
@@ -99,28 +103,45 @@ class Lexicon:
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds a signature that most near copies of a text share."""
+    """Adds signatures: near copies of a text share at least one, and other texts hardly ever do."""
     for batch in batches:
         found = []
         for text in batch["text"].to_pylist():
             words = (text or "").split()
-            found.append(min(Counter(zip(words, words[1:], words[2:], words[3:])) or [tuple(words)], key=lambda s: xxhash.xxh64_intdigest(" ".join(s))))
-        yield batch.append_column("signature", pa.array([" ".join(s) for s in found]))
-
-
-def _counted(batches: Iterator[pa.RecordBatch], terms: frozenset[str] | None) -> Iterator[pa.RecordBatch]:
-    """How many texts hold each term: of ``terms``, or of all. The empty term is in every text."""
-    counts: Counter[str] = Counter()
+            phrases = set(zip(words, words[1:], words[2:], words[3:])) or {tuple(words)}
+            hashes = np.array([xxhash.xxh64_intdigest(" ".join(p)) for p in phrases], "u8")
+            least = [int((hashes * m).min()) for m in MIXERS]
+            found.append([f"{i}{j} {least[i]} {least[j]}" for i, j in combinations(range(len(least)), 2)])
+        yield batch.append_column("signatures", pa.array(found, pa.list_(pa.string())))
+
+
+def _without_near_copies(texts: DataFrame) -> DataFrame:
+    """``texts`` (text, toxic) without those that share a signature with an earlier one: words that
+    only copies of one text hold are no evidence."""
+    rows = staged(texts.mapInArrow(_signed, "text string, toxic int, signatures array<string>").withColumn("row", F.monotonically_increasing_id()), "labelled")
+    firsts = rows.select("row", "toxic", F.explode("signatures").alias("signature")).groupBy("toxic", "signature").agg(F.min("row").alias("row"))
+    # A text that comes first for all of its signatures is kept.
+    kept = firsts.groupBy("row").count().where(F.col("count") == len(MIXERS) * (len(MIXERS) - 1) // 2)
+    return staged(rows.join(F.broadcast(kept), "row", "left_semi").select("text", "toxic"), "labelled-once")
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many toxic and how many clean texts hold each term."""
+    counts: tuple[Counter[str], Counter[str]] = Counter(), Counter()
     for batch in batches:
-        for text in batch["text"].to_pylist():
-            found = _beginnings(text or "")
-            counts.update(found if terms is None else found & terms)
-            counts[""] += 1
-    yield pa.RecordBatch.from_pydict({"term": pa.array(counts.keys(), pa.string()), "texts": pa.array(counts.values(), pa.int64())})
+        for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
+            counts[toxic].update(_beginnings(text or ""))
+    for toxic, found in enumerate(counts):
+        n = pa.array(found.values(), pa.int64())
+        none = pa.array([0] * len(n), pa.int64())
+        yield pa.RecordBatch.from_pydict({"term": pa.array(found.keys(), pa.string()), "toxic": n if toxic else none, "clean": none if toxic else n})
 
 
-def _counts(texts: DataFrame, terms: frozenset[str] | None = None) -> DataFrame:
-    return texts.select("text").mapInArrow(partial(_counted, terms=terms), "term string, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
+def _log_odds(n, m, toxic: int, clean: int, of: ModuleType = math) -> tuple:
+    """Lower bound and estimate of the log-odds of a term that ``n`` of the toxic and ``m`` of the
+    clean texts hold. ``of`` has the functions: for numbers, or for columns."""
+    odds = of.log((n + 0.5) / (toxic + 1)) - of.log((m + 0.5) / (clean + 1))
+    return odds - 1.64 * of.sqrt(1 / (n + 0.5) + 1 / (m + 0.5)), odds
 
 
 def choose_terms(toxic: dict[str, int], clean: dict[str, int]) -> dict[str, float]:
@@ -129,9 +150,8 @@ def choose_terms(toxic: dict[str, int], clean: dict[str, int]) -> dict[str, floa
     evidence = {}
     for term, n in toxic.items():
         if term:
-            m = clean.get(term, 0)
-            odds = log((n + 0.5) / (toxic[""] + 1)) - log((m + 0.5) / (clean.get("", 0) + 1))
-            if (bound := odds - 1.64 * sqrt(1 / (n + 0.5) + 1 / (m + 0.5))) >= LEAST_EVIDENCE:
+            bound, odds = _log_odds(n, clean.get(term, 0), toxic[""], clean.get("", 0))
+            if bound >= LEAST_EVIDENCE:
                 evidence[term] = (round(bound, 6), len(term), odds)
     chosen: dict[str, float] = {}
     for term in sorted(evidence, key=lambda t: (*(-x for x in evidence[t][:2]), t)):
@@ -144,15 +164,14 @@ def choose_terms(toxic: dict[str, int], clean: dict[str, int]) -> dict[str, floa
 def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """Lexicon of the short list and of terms learned from ``labels`` (doc_id, toxic)."""
     texts = labelled_texts(docs, labels, "toxic", TOXIC_ROWS, CLEAN_ROWS).select("text", F.col("label").alias("toxic"))
-    texts = staged(texts.mapInArrow(_signed, "text string, toxic int, signature string").dropDuplicates(["signature", "toxic"]), "labelled")
-    toxic = _counts(texts.where("toxic = 1"))
-    total = toxic.where("term = ''").first()
-    weights = {}
-    if total:
-        # A term that one in a hundred texts holds: there are at most a hundred times a text's terms.
-        common = {r.term: r.texts for r in toxic.where(F.col("texts") >= max(3, LEAST_SHARE * total.texts)).collect()} | {"": total.texts}
-        clean = {r.term: r.texts for r in _counts(texts.where("toxic = 0"), frozenset(common)).collect()}
-        weights = choose_terms(common, clean)
+    texts = _without_near_copies(texts)
+    toxic, clean = texts.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
+    counts = texts.select("text", "toxic").mapInArrow(_counted, "term string, toxic long, clean long").groupBy("term").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    bound, _ = _log_odds(F.col("toxic"), F.col("clean"), toxic, clean, F)
+    # Rounding may differ between the two log functions, so terms on the edge are left to choose_terms.
+    found = counts.where((F.col("toxic") >= LEAST_TEXTS) & (bound >= LEAST_EVIDENCE - 1e-9)).collect()
+    weights = choose_terms({r.term: r.toxic for r in found} | {"": toxic}, {r.term: r.clean for r in found} | {"": clean})
     return Lexicon({t: 1.0 for t in INSULTS if not any(t.startswith(w) for w in weights)} | weights)
 
 
