@@ -63,6 +63,13 @@ def test_few_and_no_conversations(spark):
     assert nodes(prefix_nodes(silent)) == [(3, 0, None, 2, 0, 1, 0, end)]
 
 
+def test_long_conversations_take_little_room():
+    rng = np.random.default_rng(4)
+    lengths = np.array([3000, 2999, 5, 1])
+    trie, levels = packed_trie(rng.integers(0, 6000, lengths.sum()), np.append(0, np.cumsum(lengths)))
+    assert len(levels) == 3001 and len(trie.check) < 40_000
+
+
 def test_double_array_finds_each_prefix():
     rng = np.random.default_rng(3)
     rows = [rng.integers(0, rng.choice([3, 500]), rng.integers(0, 12)).tolist() for _ in range(2000)]

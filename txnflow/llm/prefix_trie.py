@@ -74,13 +74,15 @@ class DoubleArray:
             own = symbols[at: at + n]
             self._place(parents[at], own)
         only = first[counts == 1]
-        self._grow(len(self.check) + len(only))
         free = self._free(len(only))
         self.base[parents[only]] = free - symbols[only]
         self.check[free] = parents[only]
 
     def _free(self, n: int) -> np.ndarray:
         free = self.low + np.flatnonzero(self.check[self.low:] < 0)[:n]
+        if len(free) < n:
+            self._grow(len(self.check) + n)
+            free = self.low + np.flatnonzero(self.check[self.low:] < 0)[:n]
         self.low = int(free[-1]) if len(free) else self.low
         return free
 
@@ -141,7 +143,7 @@ def _shard_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     n_children, n_leaves, saved, spoken = (np.zeros(size, "i8") for _ in range(4))
     last = np.zeros(len(ids), "i8")  # where each conversation ends
     for d, (rows, nodes) in enumerate(levels):
-        n_convs += np.bincount(nodes, minlength=size)
+        np.add.at(n_convs, nodes, 1)
         np.minimum.at(smallest, nodes, ids[rows])
         depth[nodes], last[rows] = d, nodes
         if d:
