@@ -41,9 +41,16 @@ def normalised(text: Column) -> Column:
 
 
 def merge(entries: np.ndarray) -> np.ndarray:
-    """One entry per text: the smallest identifier and the sum of the copies."""
-    order = np.lexsort([entries[k] for k in ("row_id", "id", "no_id", *reversed(TEXT))])
-    entries = entries[order]
+    """One entry per text: the smallest identifier and the sum of the copies.
+
+    A stable sort by the leading digest bits finds the sorted runs that ``entries`` consists of and
+    merges them. Only entries that agree in these bits are then put in order by the rest.
+    """
+    entries = entries[np.argsort(entries["d0"], kind="stable")]
+    equal = np.flatnonzero(entries["d0"][1:] == entries["d0"][:-1])
+    equal = np.union1d(equal, equal + 1)
+    alike = entries[equal]
+    entries[equal] = alike[np.lexsort([alike[k] for k in ("row_id", "id", "no_id", *reversed(TEXT))])]
     new = np.ones(len(entries), bool)
     new[1:] = np.any([entries[k][1:] != entries[k][:-1] for k in TEXT], axis=0)
     first = np.flatnonzero(new)
@@ -119,7 +126,9 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_texts(rows: DataFrame) -> DataFrame:
     """Texts of ``rows`` (row_id, id, digest, witness) that occur more than once: digest,
     witness, keep_id and keep_row (the row that stays) and copies."""
-    rows = rows.withColumn("run", F.spark_partition_id())
+    # Runs are numbered by the partition that numbered their rows, which is stored. Partitions of the
+    # stored files can change between two jobs.
+    rows = rows.withColumn("run", F.shiftright("row_id", 33))
     total, last = rows.agg(F.count("*"), F.max("run")).first()
     buckets = max(shuffle_partitions(rows.sparkSession), -(-total // BUCKET_ROWS))
     runs = rows.mapInArrow(partial(_runs, buckets=buckets), RUNS)
