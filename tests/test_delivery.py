@@ -4,15 +4,20 @@ import json
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import model
 from tests.helpers import as_rows, assert_keyed
 from tests.test_audits import by_id, ingest_reason
+from txnflow.operators.decode import kept_messages
 from txnflow.operators.repair import repaired_fields
+from txnflow.operators.windows import arrival_bounds, finished_window_totals, with_watermark_flags
 from txnflow.plans import delivery
 from txnflow.sinks.batch_table import BatchTable
 from txnflow.sinks.index import RefusedDocumentError, post_bulk
 from txnflow.sinks.stores import ORDER_BY_WINDOW, PUBLISHED
+from txnflow.sources.offset_stream import read_offset_stream, run_to_end
+from txnflow.sources.topic import latest_commits
 
 
 @pytest.fixture(scope="module")
@@ -150,3 +155,35 @@ def test_group_ingest_goes_on_where_it_stopped(spark, data_dir, topic_model, tmp
     assert_keyed(as_rows(first), expected, 1)
     again = delivery.run_ingest_for_group(spark, data_dir, start=start, work=str(tmp_path))
     assert_keyed(as_rows(again), [(r[0], r[2], r[2], 0, 0, 0) for r in expected], 1)
+
+
+@pytest.mark.parametrize("start", ["committed", "earliest", "latest"])
+def test_group_aggregation_depends_on_what_it_reads(spark, data_dir, tmp_path, start):
+    topic = spark.read.parquet(f"{data_dir}/txn_messages.parquet")
+    commits = latest_commits(spark.read.parquet(f"{data_dir}/group_offsets.parquet"), "agg-windows")
+    at = {"committed": F.coalesce("committed_offset", F.lit(2**62)), "earliest": F.lit(0), "latest": F.lit(2**62)}[start]
+    unread = topic.join(commits, ["topic", "partition"], "left").filter(F.col("offset") >= at).select(topic.columns)
+    flagged = with_watermark_flags(kept_messages(unread), arrival_bounds(unread, 4))
+    expected = finished_window_totals(flagged, ["productCategory"])
+    run = lambda: delivery.run_aggregation_for_group(spark, data_dir, start=start, work=str(tmp_path))
+    got = run()
+    assert_keyed(as_rows(got), as_rows(expected.select(*got.columns)), 2, start)
+    assert run().count() == 0
+
+
+def test_offset_stream_is_cut_by_messages(spark, data_dir, tmp_path):
+    """Batches hold a bounded range of offsets and begin where the last run ended."""
+    path = f"{data_dir}/txn_messages.parquet"
+    rows = [(r["partition"], r["offset"]) for r in spark.read.parquet(path).select("partition", "offset").collect()]
+    first, last = ({p: f(o for q, o in rows if q == p) for p, _ in rows} for f in (min, max))
+    middle = {p: (first[p] + last[p]) // 2 for p in first}
+    seen = []
+    for end in (middle, {p: o + 1 for p, o in last.items()}, {p: o + 1 for p, o in last.items()}):
+        stream = read_offset_stream(spark, path, first, end, batch_messages=4000, task_messages=700)
+        run_to_end(stream.writeStream.foreachBatch(lambda b, i: seen.append(
+            [(r["partition"], r["offset"]) for r in b.select("partition", "offset").collect()])).option(
+            "checkpointLocation", f"{tmp_path}/checkpoint").trigger(processingTime="0 seconds").start())
+    assert sorted(r for batch in seen for r in batch) == sorted(rows)
+    assert len(seen) > 2 and all(len(set(batch)) <= 4000 for batch in seen)
+    for before, after in zip(seen, seen[1:]):
+        assert all(max((o for q, o in before if q == p), default=-1) < o for p, o in after)

@@ -186,7 +186,7 @@ def test_streaming_jobs_write_to_jdbc(spark):
     from txnflow.sinks.batch_table import BatchTable
     from txnflow.sinks.jdbc import jdbc_ledger, jdbc_replay_rows, jdbc_window_stores
     from txnflow.sinks.stores import QUARANTINE, IndexStore
-    from txnflow.sources.topic import read_topic_stream
+    from txnflow.sources.topic import last_offsets, read_topic_stream
     from txnflow.streaming.aggregate import WindowAggregationJob, start_aggregation
     from txnflow.streaming.ingest import IngestJob, start_ingest
     from txnflow.streaming.replay import ReplayJob, start_replay
@@ -203,7 +203,8 @@ def test_streaming_jobs_write_to_jdbc(spark):
 
     by_cat, by_win = jdbc_window_stores(url)
     agg = WindowAggregationJob(by_cat, by_win, f"{folder}/state")
-    q = start_aggregation(read_topic_stream(spark, f"{folder}/topic"), agg, f"{folder}/cp-agg")
+    q = start_aggregation(read_topic_stream(spark, f"{folder}/topic"), agg, f"{folder}/cp-agg",
+                          ends=last_offsets(spark.read.parquet(f"{folder}/topic")))
     q.awaitTermination()
     assert by_cat.read(spark).count() > 0 and by_win.read(spark).count() > 0
 

@@ -4,16 +4,20 @@ import datetime as dt
 import json
 import os
 import tempfile
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import model
 from tests.helpers import as_rows, assert_bag, assert_keyed
+from txnflow.operators.decode import kept_messages
+from txnflow.operators.windows import arrival_bounds, finished_window_totals, with_watermark_flags
 from txnflow.plans import stores, streams, watermark
 from txnflow.schema import TOPIC_MESSAGE
 from txnflow.sinks.console import format_row
-from txnflow.sources.topic import distinct_message_stream, read_topic_stream
-from txnflow.streaming.aggregate import aggregation_stores, spark_window_aggregation, start_aggregation
+from txnflow.sources.topic import distinct_message_stream, last_offsets, read_topic_stream
+from txnflow.streaming.aggregate import aggregation_stores, dropped_rows_per_batch, spark_window_aggregation, start_aggregation
 from txnflow.streaming.ingest import ingest_stores, start_ingest
 from txnflow.streaming.replay import RejectedMessageError, replay_stores, start_replay
 
@@ -87,7 +91,7 @@ def test_record_watermark_is_independent_of_batches(spark, per_trigger):
     folder = write_files(spark, _late_files(spark))
     work = tempfile.mkdtemp(prefix="agg-")
     job = aggregation_stores(work)
-    _run(start_aggregation(_stream(spark, folder, per_trigger), job, f"{work}/checkpoint"))
+    _run(start_aggregation(_stream(spark, folder, per_trigger), job, f"{work}/checkpoint", ends=last_offsets(spark.read.parquet(folder))))
     got = as_rows(job.by_category.read(spark))
     exp = [(dt.datetime(2024, 1, 1, 0, 0), "home", 3, 31), (dt.datetime(2024, 1, 1, 0, 5), "home", 1, 2),
            (dt.datetime(2024, 1, 1, 0, 5), "sports", 2, 12)]
@@ -97,6 +101,59 @@ def test_record_watermark_is_independent_of_batches(spark, per_trigger):
                  [(dt.datetime(2024, 1, 1, 0, 0), 3, 31.0), (dt.datetime(2024, 1, 1, 0, 5), 3, 14.0)], 1, "totals")
 
 
+def _uneven_files(spark):
+    """Made-up messages of three partitions over three hours, one file per partition."""
+    rows = [[message(f"{p}-{i}", "ab"[i % 2], 1.0 + p, T0 + dt.timedelta(minutes=3 * i, seconds=(37 * i + 11 * p) % 400), i, p,
+                     T0 + dt.timedelta(minutes=3 * i, seconds=p)) for i in range(60)] for p in range(3)]
+    rows[1].append(("none", "broken", "sales_txn", 1, 60, T0 + dt.timedelta(hours=9)))
+    return rows
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1), None])
+def test_partitions_in_any_order_give_the_batch_result(spark, order):
+    files = _uneven_files(spark)
+    topic = spark.createDataFrame([r for f in files for r in f], TOPIC_MESSAGE)
+    bounds = arrival_bounds(topic, 4)
+    flagged = with_watermark_flags(kept_messages(topic), bounds)
+    assert flagged.filter("late").count() > 0
+    expected = finished_window_totals(flagged, ["productCategory"])
+    folder = write_files(spark, [files[p] for p in order] if order else [[r for f in files for r in f]])
+    work = tempfile.mkdtemp(prefix="agg-")
+    job = aggregation_stores(work)
+    _run(start_aggregation(_stream(spark, folder, 1), job, f"{work}/checkpoint", ends=last_offsets(topic)))
+    got = job.by_category.read(spark).withColumn("total_amount", F.col("total_amount").cast("double"))
+    assert_keyed(as_rows(got), as_rows(expected.select(*got.columns)), 2, "windows")
+    assert sum(r["dropped_rows"] for r in dropped_rows_per_batch(job, spark).collect()) == flagged.filter("late").count()
+
+
+@pytest.fixture
+def summer_time(monkeypatch):
+    """A Spark driver in a zone where one hour of the night to 3 November 2024 comes twice."""
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    yield
+    monkeypatch.undo()
+    time.tzset()
+
+
+def test_restarts_go_on_where_they_stopped(spark, summer_time):
+    """Runs over a growing topic give what one batch over all of it gives, through the repeated hour."""
+    night = dt.datetime(2024, 11, 3, 4, tzinfo=dt.timezone.utc)
+    rows = [message(f"r{i}", "ab"[i % 2], 2.0, night + dt.timedelta(minutes=4 * i, seconds=(53 * i) % 500), i, 0, night + dt.timedelta(minutes=4 * i))
+            for i in range(60)]
+    topic = spark.createDataFrame(rows, TOPIC_MESSAGE)
+    flagged = with_watermark_flags(kept_messages(topic), arrival_bounds(topic, 2))
+    micros = lambda df: sorted(map(tuple, df.select(F.unix_micros("event_hour"), "productCategory", "num_orders").collect()))
+    work = tempfile.mkdtemp(prefix="agg-")
+    job, written = aggregation_stores(work), []
+    for part in (rows[:13], rows[13:38], rows[38:]):
+        spark.createDataFrame(part, TOPIC_MESSAGE).coalesce(1).write.mode("append").parquet(f"{work}/topic")
+        _run(start_aggregation(_stream(spark, f"{work}/topic"), job, f"{work}/checkpoint", ends=last_offsets(spark.read.parquet(f"{work}/topic"))))
+        written.append(job.by_category.read(spark).count())
+    assert micros(job.by_category.read(spark)) == micros(finished_window_totals(flagged, ["productCategory"]))
+    assert 0 < written[0] < written[1] < written[2]
+
+
 def test_spark_watermark_counts_next_batch_late_row(spark):
     """Spark's own watermark moves between micro-batches: t7 arrives in the batch right after
     the one that closed its window and is still counted."""
@@ -118,7 +175,7 @@ def test_nulls_and_repeats_in_one_window(spark):
     folder = write_files(spark, [rows])
     work = tempfile.mkdtemp(prefix="agg-")
     job = aggregation_stores(work)
-    _run(start_aggregation(_stream(spark, folder), job, f"{work}/checkpoint"))
+    _run(start_aggregation(_stream(spark, folder), job, f"{work}/checkpoint", ends=last_offsets(spark.read.parquet(folder))))
     got = {(r[1],): (r[2], None if r[3] is None else float(r[3])) for r in job.by_category.read(spark).collect()}
     assert got == {("home",): (2, 25.0), (None,): (1, 2.0), ("beauty",): (1, None)}
 
@@ -192,12 +249,10 @@ def test_spark_window_aggregation_plan_has_state(spark):
 
 
 def test_dropped_rows_are_reported_per_batch(spark):
-    from txnflow.streaming.aggregate import dropped_rows_per_batch
-
     folder = write_files(spark, _late_files(spark))
     work = tempfile.mkdtemp(prefix="agg-")
     job = aggregation_stores(work)
-    _run(start_aggregation(_stream(spark, folder, 1), job, f"{work}/checkpoint"))
+    _run(start_aggregation(_stream(spark, folder, 1), job, f"{work}/checkpoint", ends=last_offsets(spark.read.parquet(folder))))
     counts = dropped_rows_per_batch(job, spark).collect()
     assert sum(r["dropped_rows"] for r in counts) == 2  # t7 and t8
 

@@ -18,14 +18,17 @@ from txnflow.operators.stores import decode_documents, first_per_id, ingest_reje
 from txnflow.operators.windows import window_totals
 from txnflow.plans._inputs import decoded, formed, kept, messages, stored, strict, table
 from txnflow.plans.sales import history_sales
-from txnflow.plans.streams import await_end, topic_stream
+from txnflow.plans.streams import topic_stream
 from txnflow.schema import FIELDS, WINDOW_MONEY
 from txnflow.session import work_dir
 from txnflow.sinks.batch_table import BatchTable, path_exists
 from txnflow.sinks.index import post_bulk, write_bulk
 from txnflow.sinks.offsets import CommitLog
 from txnflow.sinks.stores import ORDER_BY_PRODUCT, ORDER_BY_WINDOW, PUBLISHED, QUARANTINE, RowStore
+from txnflow.sources.offset_stream import opens, read_offset_stream, run_to_end
+from txnflow.sources.tables import table_path
 from txnflow.sources.topic import latest_commits
+from txnflow.streaming.aggregate import aggregation_stores, start_aggregation
 from txnflow.streaming.ingest import ingest_stores, start_ingest
 
 START = T.StructType(
@@ -119,41 +122,77 @@ def _first_start(msgs: DataFrame, offsets: DataFrame, group: str, start: str) ->
     )
 
 
+def group_stream(spark: SparkSession, data_dir: str, group: str, start: str, work: str) -> tuple[DataFrame, DataFrame]:
+    """What a consumer group has not read yet, as a stream, and where each partition begins and ends
+    (topic, partition, start_offset, end_offset).
+
+    ``start`` (committed, earliest or latest) decides at the first run with a ``work`` folder and is kept
+    there. A partition that appears later is read from its beginning.
+    """
+    msgs = messages(spark, data_dir)
+    first_start = BatchTable(f"{work}/first_start", START)
+    if not path_exists(spark, f"{work}/first_start/_commits"):
+        first_start.write(_first_start(msgs, table(spark, data_dir, "group_offsets"), group, start), 0)
+    partition = ["topic", "partition"]
+    ranges = msgs.groupBy(*partition).agg(F.min("offset").alias("first"), (F.max("offset") + 1).alias("end_offset"))
+    ranges = stored(ranges.join(first_start.read(spark), partition, "left").select(
+        *partition, F.coalesce("start_offset", "first").alias("start_offset"), "end_offset"), "ranges")
+    path = table_path(data_dir, "txn_messages")
+    if opens(path):
+        places = ranges.collect()  # one row per partition
+        return read_offset_stream(spark, path, {r["partition"]: r["start_offset"] for r in places},
+                                  {r["partition"]: r["end_offset"] for r in places}), ranges
+    # One row per topic partition, so the start positions are broadcast.
+    starts = F.broadcast(ranges.drop("end_offset"))
+    stream = topic_stream(spark, data_dir, drop_copies=False).join(starts, partition)
+    return stream.filter(F.col("offset") >= F.col("start_offset")).drop("start_offset"), ranges
+
+
+def run_aggregation_for_group(spark: SparkSession, data_dir: str, group: str = "agg-windows", start: str = "committed",
+                              work: str | None = None, seconds: int = 300, delay_seconds: int = 15) -> DataFrame:
+    """Run the window aggregation as a consumer group and return the windows that this run finished.
+
+    ``start`` (committed, earliest or latest) holds for the first run with a ``work`` folder; later runs
+    read what arrived since. Offsets are recorded after both window tables hold a batch. Lateness
+    depends on the messages that the group reads, not on older ones.
+    """
+    work = work or work_dir(spark, "group-windows")
+    stream, ranges = group_stream(spark, data_dir, group, start, work)
+    job = aggregation_stores(work, seconds=seconds, delay_seconds=delay_seconds)
+    job.commits = CommitLog(f"{work}/offsets", group)
+    before = job.by_category.table.last_batch(spark)
+    ends = {(r["topic"], r["partition"]): r["end_offset"] - 1 for r in ranges.filter("start_offset < end_offset").collect()}
+    run_to_end(start_aggregation(stream, job, f"{work}/checkpoint", available_now=False, interval="0 seconds", ends=ends))
+    rows = job.by_category.table.read(spark, with_batch=True).filter(F.col("batch_id") > before)
+    return rows.drop("batch_id").withColumn("total_amount", F.col("total_amount").cast("double"))
+
+
 def run_ingest_for_group(
     spark: SparkSession, data_dir: str, group: str = "ingest-ledger", start: str = "committed", work: str | None = None
 ) -> DataFrame:
     """Run the ingest job as a consumer group and report per partition what it read and stored.
 
     ``start`` (committed, earliest or latest) holds for the first run with a ``work`` folder;
-    later runs go on from the offsets that earlier ones recorded there. Offsets are recorded
-    after both stores hold a batch, so a stopped run loses and repeats no id.
+    later runs go on from there. Offsets are recorded after both stores hold a batch, so a stopped
+    run loses and repeats no id.
     """
     work = work or work_dir(spark, "group-ingest")
-    msgs = messages(spark, data_dir)
-    first_start = BatchTable(f"{work}/first_start", START)
-    if not path_exists(spark, f"{work}/first_start/_commits"):
-        first_start.write(_first_start(msgs, table(spark, data_dir, "group_offsets"), group, start), 0)
+    stream, ranges = group_stream(spark, data_dir, group, start, work)
     job = ingest_stores(work, table(spark, data_dir, "ledger_rows"), table(spark, data_dir, "index_docs"))
     job.commits = CommitLog(f"{work}/offsets", group)
     partition = ["topic", "partition"]
 
     def positions() -> DataFrame:
         done = latest_commits(job.commits.read(spark), group)
-        known = msgs.select(*partition).distinct().join(first_start.read(spark), partition, "left")
-        offset = F.coalesce("committed_offset", "start_offset", F.lit(0))
-        return known.join(done, partition, "left").select(*partition, offset.cast("long").alias("start_offset"))
+        known = ranges.join(done, partition, "left")
+        return known.select(*partition, F.coalesce("committed_offset", "start_offset").cast("long").alias("start_offset"))
 
     starts = stored(positions(), "starts")
     stored_before = stored(job.ledger.read(spark).select("transactionId"), "ledger-ids")
+    run_to_end(start_ingest(stream, job, f"{work}/checkpoint", available_now=False, interval="0 seconds"))
 
-    def unread(df: DataFrame) -> DataFrame:
-        # One row per topic partition, so the start positions are broadcast.
-        return df.join(F.broadcast(starts), partition).filter(F.col("offset") >= F.col("start_offset"))
-
-    stream = unread(topic_stream(spark, data_dir, drop_copies=False)).drop("start_offset")
-    await_end(start_ingest(stream, job, f"{work}/checkpoint"))
-
-    read = unread(decoded(spark, data_dir))
+    # One row per topic partition, so the start positions are broadcast.
+    read = decoded(spark, data_dir).join(F.broadcast(starts), partition).filter(F.col("offset") >= F.col("start_offset"))
     counts = read.groupBy(*partition).agg(
         F.count("*").alias("messages"), F.count(ingest_reject_reason()).alias("rejected")
     )

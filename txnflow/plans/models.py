@@ -7,7 +7,6 @@ span or customer count, never by the number of messages.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -122,9 +121,8 @@ def window_revenue_anomalies(
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend, frequency and recency per customer (recency in days before the last event)."""
     c = customer_order_totals(spark, data_dir).filter(F.col("customerId").isNotNull())
-    end = c.agg(F.max("last_time")).collect()[0][0]
-    end = end or dt.datetime(1970, 1, 1)
-    recency = (F.unix_micros(F.lit(end).cast("timestamp")) - F.unix_micros("last_time")) / F.lit(DAY_SECONDS * MICROS * 1.0)
+    end = c.agg(F.max(F.unix_micros("last_time"))).first()[0]  # a number: it does not depend on a time zone
+    recency = (F.lit(end or 0).cast("long") - F.unix_micros("last_time")) / F.lit(DAY_SECONDS * MICROS * 1.0)
     return c.select(
         "customerId",
         "orders",

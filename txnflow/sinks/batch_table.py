@@ -90,6 +90,10 @@ class BatchTable:
             df = df.filter(F.col(BATCH) < F.lit(before))
         return df if with_batch else df.drop(BATCH)
 
+    def last_batch(self, spark: SparkSession) -> int:
+        """The latest batch that was written, or -1."""
+        return max((batch for batch, _ in _committed(spark, f"{self.path}/_commits")), default=-1)
+
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write ``df`` as a new attempt of batch ``batch_id`` and commit it."""
         spark = df.sparkSession

@@ -20,6 +20,9 @@ ORDER_BY_PRODUCT = T.StructType(
 )
 ORDER_BY_WINDOW = T.StructType([f for f in ORDER_BY_PRODUCT.fields if f.name != "productCategory"])
 
+# Messages that came after their window was written, per batch.
+LATE = T.StructType([T.StructField("dropped_rows", T.LongType())])
+
 INDEX_DOC = T.StructType(
     [T.StructField("doc_id", T.StringType()), *TRANSACTION.fields,
      T.StructField("msg_ts", T.TimestampType()), T.StructField("partition", T.IntegerType()),
@@ -100,7 +103,12 @@ class WindowStore:
         self.keys = keys
 
     def append_absent(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
+        # Only stored rows of the same hours can clash, so only these are read.
+        first, last = rows.agg(F.min(F.unix_micros("event_hour")), F.max(F.unix_micros("event_hour"))).first()
         stored = self.table.read(spark, before=batch_id)
+        if first is not None:
+            hours = [F.timestamp_micros(F.lit(us)) for us in (first, last)]
+            stored = stored.filter(F.col("event_hour").isNull() | F.col("event_hour").between(*hours))
         self.table.write(new_keys(stored, rows, self.keys), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:

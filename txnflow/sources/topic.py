@@ -159,9 +159,14 @@ def partition_ends(messages: DataFrame) -> DataFrame:
     )
 
 
+def last_offsets(messages: DataFrame) -> dict[tuple[str, int], int]:
+    """The last offset of each (topic, partition), one row per partition on the Spark driver."""
+    return {(r[0], r[1]): r[2] for r in messages.groupBy("topic", "partition").agg(F.max("offset")).collect()}
+
+
 __all__ = [
     "RAW_COLUMNS",
-
+    "last_offsets",
     "distinct_message_stream",
     "recorded_ends",
     "start_from_latest",
