@@ -47,11 +47,11 @@ def test_ids_equal_the_library(vocabulary, library):
 
 
 def test_any_character(vocabulary, library):
-    texts = ["".join(map(chr, range(a, a + 64))) + " x" for a in range(0, 0x30000, 64) if not 0xD800 <= a < 0xE000]
+    letters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(letters[k: k + 64]) + " x" for k in range(0, len(letters), 64)]
+    texts += ["".join(f"a{c}'s 1{c}'t {c}" for c in letters[k: k + 64]) for k in range(0, len(letters), 64)]
     got, _, _ = encode(vocabulary, texts)
-    wrong = [t for t, g, e in zip(texts, got, library.encode_batch(texts, add_special_tokens=False)) if g != e.ids]
-    # Characters newer than one side's Unicode tables may be split differently.
-    assert len(wrong) <= len(texts) // 100
+    assert [t for t, g, e in zip(texts, got, library.encode_batch(texts, add_special_tokens=False)) if g != e.ids] == []
 
 
 def test_decoding_any_ids(vocabulary, library):

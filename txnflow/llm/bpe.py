@@ -23,6 +23,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
 from txnflow.sources.tables import read_table
 
@@ -32,6 +34,7 @@ KEPT_WORDS = 600_000  # encoded words that a Python worker remembers, about 90 M
 NEVER = np.iinfo("i4").max
 LETTER, NUMBER, SPACE, OTHER = range(4)
 WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+LAST_PLANE = 0x40000  # no letters or numbers from here on
 CONTRACTIONS = ["s", "t", "re", "ve", "m", "ll", "d"]  # after an apostrophe, these make a word
 
 
@@ -41,10 +44,18 @@ def default_tokenizer() -> str:
 
 @cache
 def _kinds() -> np.ndarray:
-    """Letter, number, white space or other, for each code point."""
-    kinds = np.fromiter(({"L": LETTER, "N": NUMBER}.get(unicodedata.category(chr(c))[0], OTHER)
-                         for c in range(sys.maxunicode + 1)), "u1", sys.maxunicode + 1)
+    """Letter, number, white space or other, for each code point.
+
+    Characters that Python's tables do not know yet are those that the tokenizers library takes out
+    of a text along with its letters or numbers.
+    """
+    known = [unicodedata.category(chr(c)) for c in range(sys.maxunicode + 1)]
+    kinds = np.array([{"L": LETTER, "N": NUMBER}.get(k[0], OTHER) for k in known], "u1")
     kinds[WHITE_SPACE] = SPACE
+    new = "".join(chr(c) for c, k in enumerate(known) if k == "Cn" and c < LAST_PLANE)
+    for name, kind in (("L", LETTER), ("N", NUMBER)):
+        others = Replace(Regex(rf"\p{{{name}}}+"), "").normalize_str(new)
+        kinds[[ord(c) for c in set(new) - set(others)]] = kind
     return kinds
 
 
