@@ -50,15 +50,16 @@ def test_window_tables_count_a_shared_transaction_once(spark, data_dir, topic_mo
         assert_keyed(as_rows(by_window), expected(windows), 1)
 
 
-def test_delivers_only_created_and_changed_documents(spark, data_dir, topic_model):
+def test_delivers_only_created_and_changed_documents(spark, data_dir, topic_model, tmp_path):
     held = {r["doc_id"]: model.decode(r["doc"])[0] for r in model.read(data_dir, "index_docs")}
     expected = {}
     for i, msgs in by_id(topic_model).items():
         if i not in held or held[i] != msgs[-1]["fields"]:
             expected[i] = ("replace" if i in held else "create", msgs[-1]["fields"])
-    rows = delivery.deliver_index_documents(spark, data_dir).collect()
+    rows = delivery.deliver_index_documents(spark, data_dir, work=str(tmp_path)).collect()
     assert len(rows) == len(expected)
     assert {r["doc_id"]: (r["action"], json.loads(r["doc"])) for r in rows} == expected
+    assert delivery.deliver_index_documents(spark, data_dir, work=str(tmp_path)).count() == 0
 
 
 def test_refused_document_fails_the_delivery(spark, tmp_path):

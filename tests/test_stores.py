@@ -183,3 +183,21 @@ def test_backfill_left_out(spark, data_dir):
             if (r[4] is not None and model.cents(r[4]) is None) or (r[11] is not None and model.cents(r[11]) is None):
                 exp.append((tid, "overflow"))
     assert_keyed(as_rows(stores.backfill_left_out(spark, data_dir)), exp, 1, "left out")
+
+
+def test_merges_and_publishing_write_what_they_return(spark, tmp_path):
+    import os
+
+    from txnflow.plans import decoding, streams
+    from txnflow.sinks.stores import DuplicateKeyError
+
+    d, work = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), str(tmp_path)
+    for job in (stores.merge_category_window_sink, stores.merge_total_window_sink, stores.insert_replay_rows):
+        first = as_rows(job(spark, d, work=work))
+        assert_bag(as_rows(job(spark, d, work=work)), first, f"{job.__name__} again")
+    sent = decoding.publish_history_keyed(spark, d, "old_sales", work)
+    assert spark.read.parquet(f"{work}/old_sales").count() == sent.count() == spark.read.parquet(f"{d}/txn_history.parquet").count()
+    forwarded = streams.forward_ledger_rows_to_topic(spark, d, "typed", work).count()
+    assert streams.forward_ledger_rows_to_topic(spark, d, "typed", work).count() == forwarded > 0
+    with pytest.raises(DuplicateKeyError):
+        stores.merge_ledger(spark, d, fail_on_existing=True)

@@ -226,6 +226,12 @@ def test_replay_stops_or_quarantines(spark):
     assert line.startswith("+I[g1, product1, watch, home, 2.0, 1, sony, USD, user1, 2024-01-01 00:00:00")
 
 
+def test_replay_stops_by_default(spark):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    with pytest.raises(Exception, match="RejectedMessageError"):
+        streams.replay_transactions(spark, d)
+
+
 def test_streams_match_batch_forms(spark, data_dir):
     for run, batch, nkey in [
         (streams.ingest_transactions, stores.merge_ledger, 1),
@@ -234,7 +240,7 @@ def test_streams_match_batch_forms(spark, data_dir):
     ]:
         got = run(spark, data_dir)
         assert_keyed(as_rows(got), as_rows(batch(spark, data_dir).select(*got.columns)), nkey, run.__name__)
-    got = streams.replay_transactions(spark, data_dir)
+    got = streams.replay_accepted_transactions(spark, data_dir)
     assert_bag(as_rows(got), as_rows(stores.replay_rows(spark, data_dir).select(*got.columns)), "replay")
     got = as_rows(streams.forward_ledger_rows_to_topic(spark, data_dir))
     assert len(got) == sum(1 for m in model.Topic(data_dir).formed if m["fields"]["transactionId"] is not None)
@@ -285,7 +291,7 @@ def test_topic_as_a_folder_of_parts(spark):
     for name in ("ledger_rows", "index_docs"):
         os.symlink(f"{source}/{name}.parquet", f"{parts}/{name}.parquet")
     spark.read.parquet(f"{source}/txn_messages.parquet").repartition(3).write.parquet(f"{parts}/txn_messages.parquet")
-    for job in (streams.aggregate_sales_windows, streams.ingest_transactions, streams.replay_transactions, streams.forward_ledger_rows_to_topic):
+    for job in (streams.aggregate_sales_windows, streams.ingest_transactions, streams.replay_accepted_transactions, streams.forward_ledger_rows_to_topic):
         one, many = (job(spark, d) for d in (source, parts))
         assert one.count() > 0
         assert_bag(as_rows(many, sorted(one.columns)), as_rows(one, sorted(one.columns)), job.__name__)

@@ -10,6 +10,8 @@ from txnflow.functions.money import line_total, to_cents
 from txnflow.functions.timefmt import format_event_time, parse_event_time
 from txnflow.operators.decode import accepted, rejected
 from txnflow.plans._inputs import decoded, formed, strict, table
+from txnflow.session import work_dir
+from txnflow.sinks.topic import publish
 from txnflow.schema import FIELDS, LEDGER_COLUMNS, SNAKE_COLUMNS
 
 
@@ -105,9 +107,16 @@ def history_messages(history: DataFrame) -> DataFrame:
     )
 
 
-def publish_history_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages a bulk publish of txn_history sends: one per row, repeats included."""
-    return history_messages(table(spark, data_dir, "txn_history"))
+def publish_history_keyed(spark: SparkSession, data_dir: str, topic: str = "sales_txn_history", work: str | None = None,
+                          kafka_servers: str | None = None) -> DataFrame:
+    """Publish txn_history to ``topic``, one message per row, repeats included, and return the messages.
+
+    The topic is a table under ``work``, or one of the Kafka cluster at ``kafka_servers``.
+    """
+    sent = history_messages(table(spark, data_dir, "txn_history"))
+    path = f"{work or work_dir(spark, 'history')}/{topic}"
+    publish(sent, path, kafka_servers, topic)
+    return sent if kafka_servers else spark.read.schema(sent.schema).parquet(path)
 
 
 def round_money_to_cents(spark: SparkSession, data_dir: str) -> DataFrame:

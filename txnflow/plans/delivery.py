@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from txnflow.functions.json_codec import encode_json
 from txnflow.operators.decode import rejected
 from txnflow.operators.repair import repaired_fields
-from txnflow.operators.stores import decode_documents, first_per_id, ingest_reject_reason, last_per_id
+from txnflow.operators.stores import first_per_id, ingest_reject_reason, last_per_id
 from txnflow.operators.windows import window_totals
 from txnflow.plans._inputs import decoded, formed, kept, messages, stored, strict, table
 from txnflow.plans.sales import history_sales
@@ -62,24 +62,29 @@ def rebuild_window_sinks(
 
 
 def deliver_index_documents(
-    spark: SparkSession, data_dir: str, index: str = "transactions", url: str | None = None
+    spark: SparkSession, data_dir: str, index: str = "transactions", url: str | None = None, work: str | None = None
 ) -> DataFrame:
     """Send the documents that the topic creates or changes to the search index at ``url``.
 
     Without a ``url`` the bulk payload is written as text files for any bulk client. Documents are
-    written whole and by id, so a repeated delivery leaves the index as it is.
+    written whole and by id. What was sent is remembered under ``work``, so a later run with the same
+    folder sends only what has changed since.
     """
+    work = work or work_dir(spark, "index-delivery")
+    known = ingest_stores(work, None, table(spark, data_dir, "index_docs")).index
+    arrival = ["msg_ts", "partition", "offset"]
     msgs = formed(spark, data_dir).filter(F.col("transactionId").isNotNull())
-    latest = last_per_id(msgs.select(*FIELDS, "msg_ts", "partition", "offset"), columns=FIELDS)
-    held = decode_documents(table(spark, data_dir, "index_docs")).select("doc_id", F.struct(*FIELDS).alias("_held"))
+    latest = last_per_id(msgs.select(*FIELDS, *arrival), columns=[*FIELDS, *arrival])
+    held = known.read(spark).select("doc_id", F.struct(*FIELDS).alias("_held"))
     both = latest.withColumn("doc_id", F.col("transactionId")).join(held, "doc_id", "left")
     changed = both.filter(~F.struct(*FIELDS).eqNullSafe(F.col("_held")))
     action = F.when(F.col("_held").isNull(), F.lit("create")).otherwise(F.lit("replace"))
-    docs = stored(changed.select("doc_id", action.alias("action"), *FIELDS), "index-documents")
+    docs = stored(changed.select("doc_id", action.alias("action"), *FIELDS, *arrival), "index-documents")
     if url:
         post_bulk(docs, url, index)
     else:
         write_bulk(docs, work_dir(spark, "bulk"), index)
+    known.upsert(spark, docs, known.table.last_batch(spark) + 1)
     return docs.select("doc_id", "action", encode_json([F.col(f) for f in FIELDS]).alias("doc"))
 
 

@@ -9,7 +9,6 @@ from txnflow.functions.money import to_cents
 from txnflow.functions.timefmt import parse_event_time
 from txnflow.operators.decode import accepted
 from txnflow.operators.stores import (
-    append_absent,
     decode_documents,
     first_per_id,
     history_as_ledger,
@@ -20,9 +19,13 @@ from txnflow.operators.stores import (
     upsert_documents,
 )
 from txnflow.operators.windows import finished_window_totals
-from txnflow.plans._inputs import formed, strict, table
+from txnflow.plans._inputs import formed, messages, stored, strict, table
 from txnflow.plans.watermark import DELAY_SECONDS, WINDOW_SECONDS, flagged_messages
 from txnflow.schema import FIELDS, LEDGER_COLUMNS, SNAKE_COLUMNS
+from txnflow.session import work_dir
+from txnflow.sinks.jdbc import jdbc_replay_rows
+from txnflow.sinks.stores import DuplicateKeyError, WindowStore
+from txnflow.streaming.replay import replay_stores
 
 
 def merged_ledger(ledger: DataFrame, formed_msgs: DataFrame) -> DataFrame:
@@ -32,9 +35,17 @@ def merged_ledger(ledger: DataFrame, formed_msgs: DataFrame) -> DataFrame:
     return insert_if_absent(ledger.select(*LEDGER_COLUMNS), first)
 
 
-def merge_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole ledger table after merging the topic into it (insert-if-absent by id)."""
-    return merged_ledger(table(spark, data_dir, "ledger_rows"), formed(spark, data_dir))
+def merge_ledger(spark: SparkSession, data_dir: str, fail_on_existing: bool = False) -> DataFrame:
+    """The whole ledger table after merging the topic into it (insert-if-absent by id).
+
+    With ``fail_on_existing``, an incoming id that is already stored stops the job instead.
+    """
+    ledger, msgs = table(spark, data_dir, "ledger_rows"), formed(spark, data_dir)
+    if fail_on_existing:
+        known = ledger_candidates(msgs).join(ledger.select("transactionId"), "transactionId", "left_semi").select("transactionId").first()
+        if known:
+            raise DuplicateKeyError(f"the ledger already stores {known[0]}")
+    return merged_ledger(ledger, msgs)
 
 
 def upserted_index(docs: DataFrame, formed_msgs: DataFrame) -> DataFrame:
@@ -50,22 +61,27 @@ def upsert_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return upserted_index(table(spark, data_dir, "index_docs"), formed(spark, data_dir))
 
 
+def _appended_windows(spark: SparkSession, data_dir: str, name: str, base: str, keys: list[str], work: str | None,
+                      seconds: int, delay_seconds: int) -> DataFrame:
+    """Append the topic's finished windows to window table ``name`` as one unit, and read it back."""
+    store = WindowStore(f"{work or work_dir(spark, 'window-table')}/{name}", ["event_hour", *keys], table(spark, data_dir, base))
+    flagged = flagged_messages(spark, data_dir, seconds, delay_seconds)
+    store.append_absent(spark, stored(finished_window_totals(flagged, keys, seconds, amount_as="decimal"), "windows"), 0)
+    return store.read(spark)
+
+
 def merge_category_window_sink(
-    spark: SparkSession, data_dir: str, seconds: int = WINDOW_SECONDS, delay_seconds: int = DELAY_SECONDS
+    spark: SparkSession, data_dir: str, seconds: int = WINDOW_SECONDS, delay_seconds: int = DELAY_SECONDS, work: str | None = None
 ) -> DataFrame:
-    """order_by_product after appending finished windows it does not hold yet."""
-    flagged = flagged_messages(spark, data_dir, seconds, delay_seconds)
-    new = finished_window_totals(flagged, ["productCategory"], seconds, amount_as="decimal")
-    return append_absent(table(spark, data_dir, "window_sink_rows"), new, ["event_hour", "productCategory"])
+    """order_by_product, stored under ``work``, after appending finished windows it does not hold yet."""
+    return _appended_windows(spark, data_dir, "order_by_product", "window_sink_rows", ["productCategory"], work, seconds, delay_seconds)
 
 
 def merge_total_window_sink(
-    spark: SparkSession, data_dir: str, seconds: int = WINDOW_SECONDS, delay_seconds: int = DELAY_SECONDS
+    spark: SparkSession, data_dir: str, seconds: int = WINDOW_SECONDS, delay_seconds: int = DELAY_SECONDS, work: str | None = None
 ) -> DataFrame:
-    """order_by_window after appending finished windows it does not hold yet."""
-    flagged = flagged_messages(spark, data_dir, seconds, delay_seconds)
-    new = finished_window_totals(flagged, [], seconds, amount_as="decimal")
-    return append_absent(table(spark, data_dir, "window_total_rows"), new, ["event_hour"])
+    """order_by_window, stored under ``work``, after appending finished windows it does not hold yet."""
+    return _appended_windows(spark, data_dir, "order_by_window", "window_total_rows", [], work, seconds, delay_seconds)
 
 
 def replay_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +89,19 @@ def replay_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return snake_case(accepted(strict(spark, data_dir)))
 
 
-def insert_replay_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions table after inserting every strictly decoded message once."""
-    target = table(spark, data_dir, "txn_history").select(*SNAKE_COLUMNS)
-    return target.unionByName(replay_rows(spark, data_dir))
+def insert_replay_rows(spark: SparkSession, data_dir: str, work: str | None = None, url: str | None = None,
+                       properties: dict | None = None) -> DataFrame:
+    """The transactions table after inserting every strictly decoded message once.
+
+    The table lies under ``work``, or in the database at ``url``, where rows are sent 200 at a time. Both
+    record which messages they hold: a failed write is tried again up to 5 times, and neither that nor a
+    rerun inserts a message twice.
+    """
+    job = replay_stores(work or work_dir(spark, "transactions"), table(spark, data_dir, "txn_history"), stop_on_reject=False, console=False)
+    if url:
+        job.store = jdbc_replay_rows(url, properties)
+    job.process(messages(spark, data_dir), 0)
+    return job.store.read(spark).select(*SNAKE_COLUMNS)
 
 
 def history_candidates(history: DataFrame, ledger: DataFrame) -> DataFrame:
