@@ -49,10 +49,11 @@ def _kinds() -> np.ndarray:
     Characters that Python's tables do not know yet are those that the tokenizers library takes out
     of a text along with its letters or numbers.
     """
-    known = [unicodedata.category(chr(c)) for c in range(sys.maxunicode + 1)]
-    kinds = np.array([{"L": LETTER, "N": NUMBER}.get(k[0], OTHER) for k in known], "u1")
+    known = [unicodedata.category(chr(c)) for c in range(LAST_PLANE)]
+    kinds = np.full(sys.maxunicode + 1, OTHER, "u1")
+    kinds[:LAST_PLANE] = [{"L": LETTER, "N": NUMBER}.get(k[0], OTHER) for k in known]
     kinds[WHITE_SPACE] = SPACE
-    new = "".join(chr(c) for c, k in enumerate(known) if k == "Cn" and c < LAST_PLANE)
+    new = "".join(chr(c) for c, k in enumerate(known) if k == "Cn")
     for name, kind in (("L", LETTER), ("N", NUMBER)):
         others = Replace(Regex(rf"\p{{{name}}}+"), "").normalize_str(new)
         kinds[[ord(c) for c in set(new) - set(others)]] = kind
