@@ -3,7 +3,9 @@
 Each source gets a target in words. Weights say how the budget is shared; no target may exceed
 ``max_copies`` times what its source holds, and the excess goes to the other sources by weight.
 
-Within a source every document has an expected number of copies. Its whole part is certain. One
+Within a source every document has an expected number of copies, in proportion to a preference and
+at most ``max_copies``, so that the expected words meet the target. Unless told otherwise, longer
+documents are preferred, by the logarithm of their words. The whole part of the expected copies is certain. One
 more copy goes to the documents that rank first by random odds divided by inclusion odds, until
 the source's words are used up, and a last document is picked to close the remaining gap. So
 the taken words meet the target closely, though documents are random.
@@ -28,6 +30,7 @@ WEIGHTS = (5.0, 2.0, 1.0)  # of the sources in code point order, repeating
 BUDGET = 1.5  # words to take, as a share of all words
 MAX_COPIES = 2
 BIN_ROWS = 100_000  # documents that are sorted together, about
+STEPS = 8  # preferences are rounded to this many steps between a number and its double
 GAP_PICKS = 3  # documents per source that close the gap after the cut
 
 
@@ -59,14 +62,35 @@ def targets(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: fl
         .withColumn("level", F.min(F.when(F.col("level") * F.col("weight") <= F.col("limit"), F.struct(
             (F.col("limit") / F.col("weight")).alias("order"), "level"))).over(everything)["level"])
         .withColumn("target", F.least("limit", F.coalesce(F.col("level") * F.col("weight"), F.col("limit"))))
-        .select("source", "source_size", "documents", "preferred", "target")
+        .select("source", "source_size", "documents", "target")
     )
 
 
+def _level(preference: Column) -> Column:
+    """The preference, rounded so that a source holds few different ones."""
+    return F.when(preference > 0, F.pow(F.lit(2.0), F.round(F.log2(preference) * STEPS) / STEPS)).otherwise(0.0)
+
+
+def _rates(levels: DataFrame, max_copies: int) -> DataFrame:
+    """Per source: expected copies for each unit of preference. ``levels`` holds source, level, size, target.
+
+    Documents at ``max_copies`` come first when ordered by preference; the others share what is left of
+    the target, so the rate follows from running sums over the levels.
+    """
+    order = Window.partitionBy("source").orderBy(F.col("level").desc())
+    full = F.coalesce(F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) * max_copies
+    weight = F.sum(F.col("size") * F.col("level")).over(order.rowsBetween(0, Window.unboundedFollowing))
+    rated = levels.where("level > 0 and size > 0").withColumn("rate", (F.col("target") - full) / weight)
+    # The first level whose documents stay within the limit sets the rate of all.
+    fits = F.col("rate") * F.col("level") <= max_copies
+    return rated.groupBy("source").agg(F.max_by("rate", F.when(fits, F.col("level"))).alias("rate"))
+
+
 def _copies(rows: DataFrame, max_copies: int) -> DataFrame:
     """Certain copies of each document and its place in the ranking for one more."""
-    expected = F.least(F.lit(float(max_copies)), F.col("target") * F.col("preference") / F.col("preferred"))
-    expected = F.when(F.col("size") > 0, F.coalesce(expected, F.lit(0.0))).otherwise(0.0)
+    # Without a rate, every document of the source is taken as often as allowed.
+    expected = F.least(F.lit(float(max_copies)), F.coalesce(F.col("rate") * F.col("level"), F.lit(float(max_copies))))
+    expected = F.when((F.col("size") > 0) & (F.col("level") > 0), expected).otherwise(0.0)
     # Expected copies a rounding error below a whole number are that number.
     whole = F.floor(expected + 1e-9)
     chance = F.greatest(F.lit(1e-9), F.least(F.lit(1 - 1e-9), expected - whole))
@@ -121,12 +145,14 @@ def mix(rows: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: float = B
         max_copies: int = MAX_COPIES) -> DataFrame:
     """Add source_size, target and copies to staged ``rows`` (row_id, id, source, size,
     preference). Within a source, expected copies are in proportion to ``preference``."""
-    slim = rows.select("row_id", "id", "source", "size", "preference")
-    sources = slim.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.count("*").alias("documents"),
-        F.sum(F.col("size") * F.col("preference")).alias("preferred"))
+    level = _level(F.col("preference")).alias("level")
+    slim = rows.select("row_id", "id", "source", "size", level)
+    levels = staged(slim.groupBy("source", "level").agg(F.sum("size").alias("size"), F.count("*").alias("documents")), "levels")
+    sources = levels.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum("documents").alias("documents"))
+    sources = staged(targets(sources, weights, budget, max_copies), "targets")
+    rates = _rates(_same_source(levels.drop("documents"), sources.select("source", "target")), max_copies)
     # One row per source: Spark broadcasts the staged table if its file is small enough.
-    sources = staged(targets(sources, weights, budget, max_copies), "sources")
+    sources = staged(_same_source(sources, rates), "sources")
     ranked = _copies(_same_source(slim, sources), max_copies)
     cuts = staged(_cuts(ranked), "cuts")
     for _ in range(GAP_PICKS):
@@ -137,13 +163,14 @@ def mix(rows: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: float = B
         cuts = staged(_same_source(cuts, best).select(
             "source", "cut_bin", "cut", (F.col("gap") - F.coalesce("best.size", F.lit(0))).alias("gap"),
             F.array_compact(F.array_append("picks", F.col("best.rank.row_id"))).alias("picks")), "cuts")
-    result = _same_source(_copies(_same_source(rows, sources), max_copies), cuts)
+    result = _same_source(_copies(_same_source(rows.select("*", level), sources), max_copies), cuts)
     return result.select(*rows.columns, "source_size", "target", (F.col("whole") + _extra(result).cast("long")).alias("copies"))
 
 
 def _rows(docs: DataFrame, name: str, preference: Column | None = None, **more: Column) -> DataFrame:
-    return numbered(docs, name, id=docs["doc_id"].cast("long"), source=docs["source"], size=words(docs["text"]),
-                    preference=F.coalesce(preference, F.lit(0.0)) if preference is not None else F.lit(1.0), **more)
+    size = words(docs["text"])
+    preference = F.log2(size + 1) if preference is None else F.coalesce(preference.cast("double"), F.lit(0.0))
+    return numbered(docs, name, id=docs["doc_id"].cast("long"), source=docs["source"], size=size, preference=preference, **more)
 
 
 def mixed_documents(docs: DataFrame, preference: Column | None = None) -> DataFrame:
