@@ -44,3 +44,22 @@ def test_places_do_not_depend_on_order(spark):
     assert len(spread) == 24 and all(850 < r["count"] < 1150 for r in spread)
     assert len({r["count"] for r in spread}) > 3
     assert abs(got.stat.corr("id", "slot")) < 0.05
+
+
+def test_other_columns_are_kept(spark):
+    names = ["part", "block", "start", "within", "rows", "row", "sent", "place", "ends"]
+    docs = spark.range(0, 200, 1, 5)
+    given = numbered(docs, "test", id=docs["id"], shard=F.lit(-1), **{n: docs["id"] + i for i, n in enumerate(names)})
+    got = sharded(given, 4)
+    assert got.columns == ["row_id", "id", *names, "shard", "slot"]
+    assert all(r[n] == r.id + i for r in got.collect() for i, n in enumerate(names))
+    assert {r.shard for r in got.collect()} == {0, 1, 2, 3}
+
+
+def test_matrix_is_drawn_in_many_tasks(spark):
+    counts = spark.range(64).select(F.col("id").alias("part"), F.lit(1000).cast("long").alias("rows"))
+    matrix = sharding.communication_matrix(counts, 24)
+    assert matrix.select(F.input_file_name()).distinct().count() > 1
+    sent = {r.part: r.sent for r in matrix.collect()}
+    assert sorted(sent) == list(range(64)) and all(sum(s) == 1000 for s in sent.values())
+    assert {sum(column) for column in zip(*sent.values())} == {2666, 2667}

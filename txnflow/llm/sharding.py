@@ -6,11 +6,11 @@ only be permuted within their partition, exchanged by these counts and permuted
 their shard. Shard sizes differ by one row at most.
 
 The matrix is drawn top-down: the shards' sizes are split between two halves of the partitions,
-each half between its halves, and so on, one level at a time for all halves. Second permutations
-run in blocks of a shard, so neither one partition nor one shard meets in a task.
+each half between its halves, and so on, one level at a time, with the halves of a level spread over
+tasks. Second permutations run in blocks of a shard, so neither one partition nor one shard meets in a task.
 
 Null texts are empty. Repeated rows and repeated ids are rows of their own. An empty table gives
-an empty result. The same rows in the same files get the same places on every run.
+an empty result. Other columns are kept, but ``shard`` and ``slot`` are replaced. The same rows in the same files get the same places on every run.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnflow.llm.staging import numbered, staged
+from txnflow.llm.staging import numbered, packed, staged
+from txnflow.session import shuffle_partitions
 from txnflow.sources.tables import read_table
 
 SHARDS = 24
@@ -82,9 +83,11 @@ def communication_matrix(counts: DataFrame, shards: int) -> DataFrame:
     room = [total // shards + (j < total % shards) for j in range(shards)]
     nodes = counts.sparkSession.range(1).select(
         F.lit(0).cast("long").alias("part"), F.array(*[F.lit(x).cast("long") for x in room]).alias("sent"))
-    for level in reversed(range(int(last).bit_length())):
+    depth, most = int(last).bit_length(), shuffle_partitions(counts.sparkSession)
+    for level in reversed(range(depth)):
         left = counts.groupBy(F.shiftright("part", level).alias("half")).agg(F.sum("rows").alias("rows"))
         nodes = nodes.withColumn("half", F.col("part") * 2).join(left, "half", "left")
+        nodes = nodes.repartition(min(2 ** (depth - 1 - level), most), "half")
         nodes = nodes.withColumn("taken", _split(F.col("sent"), F.coalesce("rows", F.lit(0)), F.lit(level), F.col("part")))
         rest = F.zip_with("sent", "taken", lambda a, b: a - b)
         nodes = nodes.select(F.inline(F.array(
@@ -97,7 +100,7 @@ def communication_matrix(counts: DataFrame, shards: int) -> DataFrame:
 def sharded(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Add ``shard`` and ``slot`` (0, 1, ... without gaps) to staged ``rows`` with a row_id."""
     part = F.shiftright("row_id", 33)  # the partition in which the row was numbered
-    rows = rows.withColumn("part", part)
+    rows = rows.select("row_id", packed(rows.drop("shard", "slot")).alias("row"), part.alias("part"))
     counts = staged(rows.groupBy("part").agg(F.count("*").alias("rows")), "partitions")
     matrix = communication_matrix(counts, shards)
     place = F.row_number().over(Window.partitionBy("part").orderBy(F.xxhash64("row_id", F.lit("out")), "row_id"))
@@ -107,14 +110,14 @@ def sharded(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
     order = F.xxhash64("row_id", F.lit("in"))
     blocks = 1 + total // shards // BLOCK_ROWS
     sent = staged(sent.select(
-        *[c for c in rows.columns if c != "part"],
+        "row_id", "row",
         (F.size(F.filter("ends", lambda end: end < F.col("place"))) - 1).alias("shard"),
         F.pmod(order, F.lit(blocks)).alias("block")), "exchanged")
     before = F.sum("rows").over(Window.partitionBy("shard").orderBy("block")) - F.col("rows")
     starts = sent.groupBy("shard", "block").agg(F.count("*").alias("rows")).select("shard", "block", before.alias("start"))
     within = F.row_number().over(Window.partitionBy("shard", "block").orderBy(order, "row_id"))
-    return sent.withColumn("within", within).join(starts, ["shard", "block"]).withColumn(
-        "slot", F.col("start") + F.col("within") - 1).drop("start", "within", "block")
+    return sent.withColumn("within", within).join(starts, ["shard", "block"]).select(
+        "row.*", "shard", (F.col("start") + F.col("within") - 1).alias("slot"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
