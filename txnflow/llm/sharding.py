@@ -10,7 +10,8 @@ each half between its halves, and so on, one level at a time, with the halves of
 tasks. Second permutations run in blocks of a shard, so neither one partition nor one shard meets in a task.
 
 Null texts are empty. Repeated rows and repeated ids are rows of their own. An empty table gives
-an empty result. Other columns are kept, but ``shard`` and ``slot`` are replaced. The same rows in the same files get the same places on every run.
+an empty result. Other columns are kept, but ``shard`` and ``slot`` are replaced. The same rows in
+the same files get the same places on every run.
 """
 
 from __future__ import annotations
