@@ -8,7 +8,9 @@ import numpy as np
 
 from tests import model
 from tests.helpers import as_rows, assert_keyed
+from tests.test_streaming import T0, message
 from txnflow.plans import models
+from txnflow.schema import TOPIC_MESSAGE
 
 
 def _window_totals(topic, key):
@@ -78,3 +80,11 @@ def test_segments_are_a_kmeans_fixed_point(spark):
     assert (nearest == seg).all()
     revenue = [np.mean([r[2] for r in rows if r[4] == s]) for s in sorted(set(seg))]
     assert revenue == sorted(revenue, reverse=True)
+
+
+def test_segments_take_customers_with_more_refunds_than_purchases(spark, tmp_path):
+    revenue = {"refunded": -743.14, "even": 0.0, "small": 20.0, "large": 90_000.0}  # made up
+    rows = [message(f"t{k}", "shoes", amount, T0, k, customerId=c) for k, (c, amount) in enumerate(revenue.items())]
+    spark.createDataFrame(rows, TOPIC_MESSAGE).write.parquet(f"{tmp_path}/txn_messages.parquet")
+    found = {r["customerId"]: (r["revenue"], r["segment"]) for r in models.customer_spend_segments(spark, str(tmp_path)).collect()}
+    assert found == {"large": (90_000.0, 0), "small": (20.0, 1), "even": (0.0, 2), "refunded": (-743.14, 3)}

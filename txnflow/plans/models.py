@@ -136,13 +136,16 @@ def customer_spend_segments(
 ) -> DataFrame:
     """Segment customers by spend, frequency and recency with k-means.
 
-    Features are log(1 + revenue), log(1 + orders) and recency in days, scaled to unit variance.
+    Features are log(1 + |revenue|) with the revenue's sign, log(1 + orders) and recency in
+    days, scaled to unit variance.
     Spark ML's k-means refines the centres iteratively (each pass one distributed aggregation)
     until they stand still, so that no customer changes segment any more. Segments are numbered
     by mean revenue, 0 the highest.
     """
     f = stored(customer_features(spark, data_dir), "customer-features")
-    f = f.withColumn("_lr", F.log1p("revenue")).withColumn("_lo", F.log1p("orders"))
+    # Refunds can exceed a customer's purchases: spend below zero mirrors spend above it.
+    spend = F.signum("revenue") * F.log1p(F.abs("revenue"))
+    f = f.withColumn("_lr", spend).withColumn("_lo", F.log1p("orders"))
     vec = VectorAssembler(inputCols=["_lr", "_lo", "recency_days"], outputCol="_raw").transform(f)
     scaled = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(vec).transform(vec)
     n = scaled.count()
