@@ -6,7 +6,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from txnflow.operators.decode import decode_rows
+from txnflow.operators.stores import ends_per_id, first_per_id, last_per_id, ledger_candidates
 from txnflow.plans import decoding, models, sales, stores, topic, watermark
+from txnflow.schema import FIELDS, LEDGER_COLUMNS
+from txnflow.sources.topic import read_topic
 
 BATCH_JOBS = [
     topic.read_topic_earliest, topic.consumer_lag_by_partition, topic.offset_gap_report,
@@ -70,3 +74,12 @@ def test_plan_size_does_not_grow_with_arrival_ranges(spark):
     got = with_key_range_bucket(df, ["id", "part"], bounds, "b")
     assert len(_plan(got)) < 50 * len(bounds)
     assert all(r.b == bisect.bisect_right(bounds, (r.id, r.part)) for r in got.collect())
+
+
+def test_both_stores_take_a_batch_shuffled_once(spark, small):
+    arrival = ["msg_ts", "partition", "offset"]
+    decoded = decode_rows(read_topic(spark, small), ["msg_ts"], with_keys=False)
+    ends = ends_per_id(decoded.filter("not malformed and transactionId is not null").select(*FIELDS, *arrival))
+    first = first_per_id(ledger_candidates(ends), columns=LEDGER_COLUMNS)
+    for rows in (first, first.groupBy("transactionId").count(), last_per_id(ends, columns=[*FIELDS, *arrival])):
+        assert _plan(rows).count("Exchange hashpartitioning") == 1

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tests import model
 from tests.helpers import as_rows, assert_bag, assert_keyed
-from txnflow.operators.decode import kept_messages
+from txnflow.operators.decode import decode_messages, kept_messages
+from txnflow.operators.stores import ends_per_id
 from txnflow.operators.windows import arrival_bounds, finished_window_totals, with_watermark_flags
 from txnflow.plans import stores, streams, watermark
 from txnflow.schema import TOPIC_MESSAGE
@@ -314,3 +315,11 @@ def test_start_at_latest_reads_nothing_that_was_there_before(spark):
     assert streams.aggregate_sales_windows(spark, d, start="latest").count() == 0
     with pytest.raises(ValueError):
         streams.ingest_transactions(spark, d, start="newest")
+
+
+def test_ends_are_the_first_fitting_and_the_last_message(spark):
+    amounts = {"a": [1e12, 5.0, 6.0, 7.0], "b": [3.0], "c": [1e12, 2e12]}  # made up; 1e12 does not fit the ledger
+    rows = [message(i, "shoes", x, T0 + dt.timedelta(seconds=k), k) for i, xs in amounts.items() for k, x in enumerate(xs)]
+    decoded = decode_messages(spark.createDataFrame([(*r[:3], n, *r[4:]) for n, r in enumerate(rows)], TOPIC_MESSAGE))
+    ends = ends_per_id(decoded.drop("malformed", "key", "topic"))
+    assert sorted((r.transactionId, r.totalAmount) for r in ends.collect()) == [("a", 5.0), ("a", 7.0), ("b", 3.0), ("c", 2e12)]

@@ -57,20 +57,32 @@ def ledger_candidates(formed: DataFrame) -> DataFrame:
     return c.select(*ledger_columns(), "msg_ts", "partition", "offset")
 
 
+def _picked(rows: DataFrame, id_col: str, columns: list[str] | None, pick) -> DataFrame:
+    """One row of each id. The id is the grouping key itself, so a join by it needs no new shuffle."""
+    columns = columns or [c for c in rows.columns if c not in ("msg_ts", "partition", "offset")]
+    body = F.struct(*[F.col(c) for c in columns if c != id_col])
+    found = rows.groupBy(id_col).agg(pick(body, arrival_key()).alias("_row"))
+    return found.select(*[c if c == id_col else f"_row.{c}" for c in columns])
+
+
 def first_per_id(rows: DataFrame, id_col: str = "transactionId", columns: list[str] | None = None) -> DataFrame:
     """The first row of each id in arrival order (msg_ts, partition, offset)."""
-    columns = columns or [c for c in rows.columns if c not in ("msg_ts", "partition", "offset")]
-    body = F.struct(*[F.col(c) for c in columns])
-    first = rows.groupBy(id_col).agg(F.min_by(body, arrival_key()).alias("_row"))
-    return first.select("_row.*")
+    return _picked(rows, id_col, columns, F.min_by)
 
 
 def last_per_id(rows: DataFrame, id_col: str = "transactionId", columns: list[str] | None = None) -> DataFrame:
     """The last row of each id in arrival order (msg_ts, partition, offset)."""
-    columns = columns or [c for c in rows.columns if c not in ("msg_ts", "partition", "offset")]
-    body = F.struct(*[F.col(c) for c in columns])
-    last = rows.groupBy(id_col).agg(F.max_by(body, arrival_key()).alias("_row"))
-    return last.select("_row.*")
+    return _picked(rows, id_col, columns, F.max_by)
+
+
+def ends_per_id(formed: DataFrame) -> DataFrame:
+    """Of each id's messages, those that the stores can take: the first one whose amounts fit the
+    ledger, and the last one. They lie together by id, so the stores' steps by id move no rows."""
+    body = F.struct(*[F.col(c) for c in formed.columns if c != "transactionId"])
+    first = F.min_by(body, F.when(~money_overflow(), arrival_key()))
+    ends = F.array_distinct(F.array_compact(F.array(first, F.max_by(body, arrival_key()))))
+    found = formed.groupBy("transactionId").agg(ends.alias("_ends"))
+    return found.select("transactionId", F.explode("_ends").alias("_row")).select("transactionId", "_row.*")
 
 
 def insert_if_absent(target: DataFrame, incoming: DataFrame, key: str = "transactionId") -> DataFrame:

@@ -104,6 +104,7 @@ class BatchTable:
             .withColumn(ATTEMPT, F.lit(attempt))
             .write.mode("append")
             .partitionBy(BATCH, ATTEMPT)
+            .option("compression", "zstd")
             .parquet(self.path)
         )
         _mark_committed(spark, f"{self.path}/_commits", batch_id, attempt)

@@ -90,8 +90,8 @@ class IndexStore:
         by batch makes a late copy of an older message harmless."""
         stored = self.table.read(spark, with_batch=True)
         version = F.struct(arrival_key(), F.col("batch_id"))
-        latest = stored.groupBy("doc_id").agg(F.max_by(F.struct("doc_id", *FIELDS), version).alias("_d"))
-        return latest.select("_d.*")
+        latest = stored.groupBy("doc_id").agg(F.max_by(F.struct(*FIELDS), version).alias("_d"))
+        return latest.select("doc_id", "_d.*")
 
 
 class WindowStore:

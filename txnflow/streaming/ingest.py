@@ -7,9 +7,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.operators.decode import decode_messages
+from txnflow.operators.decode import decode_rows, distinct_messages
 from txnflow.operators.stores import (
     decode_documents,
+    ends_per_id,
     first_per_id,
     ingest_reject_reason,
     last_per_id,
@@ -48,26 +49,22 @@ class IngestJob:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = decode_messages(batch).persist()
+        # Copies of a message change neither store, so only set-aside messages are made distinct;
+        # only these keep their raw text.
+        decoded = decode_rows(batch, ["key", "msg_ts", "value"], with_keys=False)
+        decoded = decoded.withColumn("reason", ingest_reject_reason())
+        decoded = decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).persist()
+        arrival = ["msg_ts", "partition", "offset"]
+        with_id = decoded.filter(~F.col("malformed") & F.col("transactionId").isNotNull())
+        ends = ends_per_id(with_id.select(*FIELDS, *arrival)).persist()
         try:
-            formed = decoded.filter(~F.col("malformed"))
-            first = first_per_id(ledger_candidates(formed), columns=LEDGER_COLUMNS)
+            first = first_per_id(ledger_candidates(ends), columns=LEDGER_COLUMNS)
             self.ledger.insert_if_absent(spark, first, batch_id)
-            with_id = formed.filter(F.col("transactionId").isNotNull())
-            last = last_per_id(
-                with_id.select(*FIELDS, "msg_ts", "partition", "offset"),
-                columns=[*FIELDS, "msg_ts", "partition", "offset"],
-            )
+            last = last_per_id(ends, columns=[*FIELDS, *arrival])
             self.index.upsert(spark, last.withColumn("doc_id", F.col("transactionId")), batch_id)
-            raw = batch.dropDuplicates(["topic", "partition", "offset"]).select(
-                "topic", "partition", "offset", "key", "value"
-            )
-            bad = decoded.withColumn("reason", ingest_reject_reason()).filter(F.col("reason").isNotNull())
-            bad = bad.select("topic", "partition", "offset", "reason").join(
-                raw, ["topic", "partition", "offset"]
-            )
-            self.quarantine.write(bad, batch_id)
+            self.quarantine.write(distinct_messages(decoded.filter(F.col("reason").isNotNull())), batch_id)
         finally:
+            ends.unpersist()
             decoded.unpersist()
         if self.commits is not None:
             self.commits.record(batch, batch_id)
